@@ -1,0 +1,3 @@
+"""DuckDB statements of what the queries return, keyed by query name."""
+
+ORACLE_SQL: dict[str, str] = {}
