@@ -1,3 +1,44 @@
 """DuckDB statements of what the queries return, keyed by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from docshift.plans import extraction_sql as ex
+from docshift.plans import lookups_sql as lk
+
+ORACLE_SQL: dict[str, str] = {
+    "scoped_scan": ex.SCOPED_PO_LINES,
+    "open_po_shipments": ex.OPEN_PO_SHIPMENTS,
+    "receipt_quantity": ex.RECEIPT_QUANTITY,
+    "document_prefix_match": ex.DOCUMENT_PREFIX_MATCHES,
+    "receiver_exclusion": ex.KEPT_RECEIVERS,
+    "scalar_lookups": ex.RECEIVE_SCALAR_LOOKUPS,
+    "receipt_candidates": ex.RECEIPT_CANDIDATES,
+    "latest_receipt": ex.LATEST_RECEIPTS,
+    "stage_lines": ex.STAGED_LINES,
+    "stage_headers": ex.STAGED_HEADERS,
+    "migration_readiness": ex.VENDOR_READINESS,
+    "open_receipts_by_vendor": ex.OPEN_RECEIPTS_PER_VENDOR,
+    "land_receipt_txns": ex.LANDED_RECEIPT_TXNS,
+    "extract_receipts": ex.EXTRACTED_LINES,
+    "extract_receipts_incremental": ex.NEWLY_EXTRACTED_LINES,
+    "staging_refresh": ex.LINE_STAGING_AFTER_REFRESH,
+    "staging_append_new": ex.LINE_STAGING_AFTER_APPEND,
+    "resolve_unique": lk.VENDOR_IDS_ANY_VALIDITY,
+    "resolve_vendor": lk.HEADER_VENDOR_IDS,
+    "resolve_vendor_site": lk.HEADER_VENDOR_SITE_IDS,
+    "resolve_location": lk.LINE_LOCATION_IDS,
+    "resolve_employee": lk.HEADER_EMPLOYEE_IDS,
+    "resolve_payment_terms": lk.HEADER_TERMS_IDS,
+    "value_map_fallback": lk.HEADER_TERMS_IDS_WITH_MAP,
+    "resolve_category": lk.LINE_CATEGORY_IDS,
+    "resolve_uom": lk.LINE_UOM_CODES,
+    "resolve_reason": lk.LINE_REASON_IDS,
+    "resolve_po_header": lk.LINE_PO_HEADER_IDS,
+    "resolve_po_distribution": lk.LINE_PO_DISTRIBUTION_IDS,
+    "already_received": lk.ALREADY_RECEIVED_LINES,
+    "link_lines_to_headers": lk.LINE_HEADER_LINKS,
+    "resolve_operating_unit": lk.RUN_OPERATING_UNIT,
+    "resolve_organization": lk.ORGANIZATIONS_OF_UNIT,
+    "resolve_user": lk.CONVERSION_USERS,
+    "purchasing_period_open": lk.OPEN_PURCHASING_PERIODS,
+    "inventory_period_open": lk.OPEN_INVENTORY_PERIODS,
+    "run_context": lk.RUN_CONSTANTS,
+}

@@ -9,7 +9,9 @@ read before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 
 def _slots(pattern: str, count: int, kind: str = "string") -> str:
@@ -126,7 +128,26 @@ DDL: dict[str, str] = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in DDL.items()}
+# The four column types the tables use.
+TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "string": StringType(),
+    "timestamp_ntz": TimestampNTZType(),
+    QTY: DecimalType(28, 10),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """StructType of a ``name type, ...`` column list (built without a
+    running session, so the package imports anywhere)."""
+    fields = []
+    for item in ddl.split(", "):
+        name, kind = item.strip().split(" ")
+        fields.append(StructField(name, TYPES[kind], True))
+    return StructType(fields)
+
+
+SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in DDL.items()}
 
 # Width in UTF-8 bytes of the string columns of the importer's interface
 # tables, as declared by the staging tables they are copied from.
