@@ -49,7 +49,7 @@ def cascade_to_validated(rows: DataFrame, failed_lines: DataFrame, flag: str,
     ids = failed_ids(failed_lines, F.upper(failed_lines["process_status"]) == "VALIDATION ERROR",
                      "shipment_header_id")
     flagged = flag_members(rows, ids, "shipment_header_id", "__doc_failed")
-    hit = (F.col("process_status") == VALIDATED) & F.col("__doc_failed")
+    hit = F.coalesce((F.col("process_status") == VALIDATED) & F.col("__doc_failed"), F.lit(False))
     changes = {
         flag: hit,
         "process_status": F.when(hit, F.lit(VALIDATION_ERROR)).otherwise(F.col("process_status")),

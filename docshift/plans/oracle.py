@@ -2,6 +2,7 @@
 
 from docshift.plans import extraction_sql as ex
 from docshift.plans import lookups_sql as lk
+from docshift.plans import validation_sql as va
 
 ORACLE_SQL: dict[str, str] = {
     "scoped_scan": ex.SCOPED_PO_LINES,
@@ -41,4 +42,27 @@ ORACLE_SQL: dict[str, str] = {
     "purchasing_period_open": lk.OPEN_PURCHASING_PERIODS,
     "inventory_period_open": lk.OPEN_INVENTORY_PERIODS,
     "run_context": lk.RUN_CONSTANTS,
+    "select_by_status": va.ROWS_BY_PURPOSE,
+    "collect_errors": va.THREE_RULE_ERRORS,
+    "staging_write_back": va.LINES_AFTER_WRITE_BACK,
+    "remap_header_attributes": va.HEADER_TARGET_SLOTS,
+    "remap_line_attributes": va.LINE_TARGET_SLOTS,
+    "default_organization": va.DEFAULTED_ORGANIZATIONS,
+    "cascade_header_to_lines": va.LINES_UNDER_FAILED_HEADERS,
+    "cascade_lines_to_header": va.HEADERS_AFTER_LINE_CASCADE,
+    "cascade_to_siblings": va.LINES_AFTER_SIBLING_CASCADE,
+    "status_counts": va.VALIDATION_STATUS_COUNTS,
+    "key_range_profile": va.KEY_RANGES,
+    "audit_entries": va.AUDIT_ROWS_ALL_MODES,
+    "audit_summary": va.PROCESS_AUDIT_REPORT,
+    "assign_interface_ids": va.NEW_INTERFACE_IDS,
+    "interface_headers": va.HEADER_INTERFACE_ROWS,
+    "interface_lines": va.LINE_INTERFACE_ROWS,
+    "assign_import_batches": va.IMPORT_BATCHES,
+    "header_import_errors": va.HEADER_IMPORT_FAILURES,
+    "line_import_errors": va.LINE_IMPORT_FAILURES,
+    "cascade_import_errors": va.ONE_HOP_IMPORT_CASCADE,
+    "mark_imported": va.ROWS_MARKED_IMPORTED,
+    "reextract_scope": va.REEXTRACT_SHIPMENTS,
+    "reextract_purge": va.PURGED_STAGING_ROWS,
 }
