@@ -171,7 +171,9 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
 
     ``shipments`` optionally restricts the PO shipments (re-extraction).
     """
-    po = open_po_shipments(t["po_conv_lines"], scope_from, scope_to, require_received)
+    pushed = (in_range(F.col("scope_id"), scope_from, scope_to) & (F.col("cancel_flag") == "N")
+              & (F.col("process_status") == "SUCCESS"))
+    po = open_po_shipments(t.where("po_conv_lines", pushed), scope_from, scope_to, require_received)
     if shipments is not None:
         po = po.join(shipments, po["line_location_id_11i"] == shipments["po_line_location_id"],
                      "left_semi")
@@ -188,7 +190,7 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
         *[F.col(f"line_attribute{i}_r12").alias(f"attribute{i}_r12_txn") for i in (1, 2, 5, 6)],
     )
 
-    txn = receive_transactions(t["receipt_txns"]).select(
+    txn = t.where("receipt_txns", F.col("transaction_type") == RECEIVE).select(
         "transaction_id", "shipment_header_id", "shipment_line_id", "po_header_id", "po_line_id",
         "po_line_location_id", "po_distribution_id", "transaction_type", "transaction_date",
         "creation_date", F.col("employee_id").alias("txn_employee_id"),
@@ -262,17 +264,36 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
     return with_distribution_number(cand, t["legacy_dists"])
 
 
-def latest_receipt(candidates: DataFrame) -> DataFrame:
+# Candidate columns the line staging needs from the winning receipt.
+LINE_FIELDS = [
+    "transaction_id", "shipment_header_id", "shipment_line_id", "scope_id", "po_header_id",
+    "po_line_id", "po_distribution_id", "po_number", "po_line_num", "shipment_num",
+    "po_distribution_num", "txn_vendor_id", "txn_vendor_site_id", "txn_employee_id",
+    "category_id", "employee_id", "location_id", "deliver_to_location_id", "reason_id", "uom",
+    "receipt_quantity", "transaction_type", "transaction_date", "creation_date",
+    "destination_type_code",
+    *[f"attribute{i}_11i_txn" for i in range(1, 15)],
+    *[f"attribute{i}_r12_txn" for i in (1, 2, 5, 6)],
+]
+# The few a sizing or readiness report needs.
+NARROW_FIELDS = ["transaction_id", "shipment_header_id", "scope_id", "txn_vendor_id",
+                 "txn_vendor_site_id", "txn_employee_id", "uom", "receipt_quantity",
+                 "transaction_date", "creation_date"]
+
+
+def latest_receipt(candidates: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The candidate with the highest transaction id per PO shipment.
 
     Dates play no part. Expressed as a grouped ``max_by`` instead of a
     ranked window: the aggregate is combined map-side, so a shipment with
     a third of all receipts reduces to one row per task before the shuffle.
     Exact duplicate transaction rows are identical, so either copy wins.
+    Only ``fields`` travel in the aggregate (the optimizer cannot prune
+    inside it), so callers name what they use downstream.
     """
-    others = [c for c in candidates.columns if c != "po_line_location_id"]
+    keep = fields or [c for c in candidates.columns if c != "po_line_location_id"]
     return candidates.groupBy("po_line_location_id").agg(
-        F.max_by(F.struct(*others), F.col("transaction_id")).alias("w")
+        F.max_by(F.struct(*keep), F.col("transaction_id")).alias("w")
     ).select("po_line_location_id", "w.*")
 
 
@@ -280,12 +301,16 @@ def latest_receipt(candidates: DataFrame) -> DataFrame:
 # Staging rows
 
 
-def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig) -> DataFrame:
+def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig,
+                full: bool = True) -> DataFrame:
     """Line staging rows (the full staging layout) from the winners.
 
     Ranking came first, so a winner dropped here is not replaced: it needs
     a legacy vendor and site for the transaction, a converted PO header for
-    its scope, and a receiving employee that is not excluded.
+    its scope, and a receiving employee that is not excluded. With
+    ``full=False`` only the keys, vendor, site, unit and quantity are built
+    (from winners of :data:`NARROW_FIELDS`), for reports that size or gate
+    the migration without writing staging.
     """
     w = latest
     vendors = masters.hint(
@@ -309,6 +334,13 @@ def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig)
     w = w.drop("employee_name", "employee_number")
     w = receiver_exclusion(w, masters.legacy("PERSON"), cfg, employee_col="txn_employee_id",
                            broadcast=masters.small(LEGACY, "PERSON")).drop("person_type_id")
+    if not full:
+        return w.select(
+            "transaction_id", "shipment_header_id", "scope_id", "po_line_location_id", "vendor",
+            F.col("txn_vendor_name").alias("vendor_name"),
+            F.col("conv_vendor_site_code").alias("vendor_site_code"), "uom", "receipt_quantity",
+            F.lit(NEW).alias("process_status"), F.lit(EXTRACT_STAGE).alias("process_stage"),
+        )
 
     def code_of(kind: str, key: str, out: str, field: str = "code") -> None:
         nonlocal w

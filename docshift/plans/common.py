@@ -61,6 +61,16 @@ def staged_extract(e: Env, scope_from: int | None = None, scope_to: int | None =
                    shipments: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(line staging rows, header staging rows) of a fresh extract."""
     cand = candidates(e, scope_from, scope_to, require_received, shipments)
-    lines = ex.stage_lines(ex.latest_receipt(cand), e.tables, e.masters, e.cfg)
+    lines = ex.stage_lines(ex.latest_receipt(cand, ex.LINE_FIELDS), e.tables, e.masters, e.cfg)
     headers = ex.stage_headers(cand, lines)
     return lines, headers
+
+
+def staged_line_keys(e: Env, scope_from: int | None = None,
+                     scope_to: int | None = None) -> DataFrame:
+    """The lines a fresh extract would stage, with keys, vendor, site,
+    unit and quantity only: what sizing and readiness reports read, so the
+    scans and shuffles carry no attribute slots."""
+    cand = candidates(e, scope_from, scope_to)
+    return ex.stage_lines(ex.latest_receipt(cand, ex.NARROW_FIELDS), e.tables, e.masters, e.cfg,
+                          full=False)

@@ -66,7 +66,7 @@ def _extracted(e: Env, scope_from, scope_to, require_received=True, shipments=No
     cand = materialize(
         ex.receipt_candidates(e.tables, e.masters, e.cfg, scope_from, scope_to, require_received,
                               shipments), "candidates")
-    lines = ex.stage_lines(ex.latest_receipt(cand), e.tables, e.masters, e.cfg)
+    lines = ex.stage_lines(ex.latest_receipt(cand, ex.LINE_FIELDS), e.tables, e.masters, e.cfg)
     lines = materialize(lines, "extracted-lines")
     return lines, ex.stage_headers(cand, lines)
 
@@ -169,18 +169,13 @@ def run_load_stage(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=
     the staging statuses and batches."""
     out_dir = out_dir or new_run_dir(e.spark, "load")
     run = run_load(e, scope_from, scope_to, existing_header_ids, existing_line_ids)
-    header_rows = materialize(run.header_rows.drop("__staged"), "header-interface-rows")
-    line_rows = materialize(run.line_rows.drop("__staged"), "line-interface-rows")
     accepted = F.col("accepted")
-    iface_cols = [c for c in header_rows.columns
-                  if c not in ("accepted", "reject_reason", "process_status")]
-    write_parquet(header_rows.filter(accepted).select(*iface_cols),
+    status_cols = ("accepted", "reject_reason", "process_status")
+    write_parquet(run.header_rows.filter(accepted).drop(*status_cols),
                   f"{out_dir}/rcv_headers_interface")
-    line_cols = [c for c in line_rows.columns
-                 if c not in ("accepted", "reject_reason", "process_status")]
-    write_parquet(line_rows.filter(accepted).select(*line_cols),
+    write_parquet(run.line_rows.filter(accepted).drop(*status_cols),
                   f"{out_dir}/rcv_transactions_interface", partition_by=["group_id"])
-    result = load_result(dataclasses.replace(run, header_rows=header_rows, line_rows=line_rows))
+    result = materialize(load_result(run), "load-result")
     return _finish(e, out_dir, run.lines, run.headers, au.PROCESS, run_id, lambda ln, h: result)
 
 

@@ -9,7 +9,7 @@ column selections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docshift.functions.columns import blanks_to_null, in_range
@@ -35,12 +35,18 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def read_raw(spark: SparkSession, path: str, name: str,
+             schema: StructType | None = None) -> DataFrame:
+    """Read one Parquet table with its declared schema, values as stored."""
+    declared = schema or SCHEMAS[name]
+    check_schema(name, spark.read.parquet(path).schema, declared)
+    return spark.read.schema(declared).parquet(path)
+
+
 def read_declared(spark: SparkSession, path: str, name: str,
                   schema: StructType | None = None) -> DataFrame:
     """Read one Parquet table with its declared schema, blanks as NULL."""
-    declared = schema or SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return blanks_to_null(spark.read.schema(declared).parquet(path))
+    return blanks_to_null(read_raw(spark, path, name, schema))
 
 
 class Tables:
@@ -69,6 +75,18 @@ class Tables:
             self._cache[name] = read_declared(self.spark, self.path(name), name)
         return self._cache[name]
 
+    def where(self, name: str, condition: Column) -> DataFrame:
+        """Rows of ``name`` meeting ``condition``, filtered *before* empty
+        strings become NULL so the predicate reaches the Parquet scan as a
+        pushed filter. Only for conditions that mean the same on stored and
+        cleaned values: comparisons with non-empty literals, ranges and NULL
+        tests of non-string columns."""
+        o = self._overrides.get(name)
+        if isinstance(o, DataFrame):
+            return o.filter(condition)
+        raw = read_raw(self.spark, self.path(name), name)
+        return blanks_to_null(raw.filter(condition))
+
     def with_tables(self, **tables: DataFrame | str) -> "Tables":
         merged = {**self._overrides, **tables}
         return Tables(self.spark, self.base, merged)

@@ -45,7 +45,7 @@ def latest_candidates(e: Env, txns: DataFrame, scope_from=None, scope_to=None) -
     """Streaming latest candidate per PO shipment (update mode)."""
     streamed = e.tables.with_tables(receipt_txns=txns)
     cand = ex.receipt_candidates(streamed, e.masters, e.cfg, scope_from, scope_to)
-    return ex.latest_receipt(cand)
+    return ex.latest_receipt(cand, ex.LINE_FIELDS)
 
 
 def start_staging_stream(e: Env, txns: DataFrame, out_dir: str, scope_from=None, scope_to=None,

@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("docshift-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(checkpoints))
