@@ -229,21 +229,26 @@ SELECT variant, CASE WHEN n = 1 THEN id END AS user_id,
   CASE n WHEN 0 THEN 'missing' WHEN 1 THEN 'resolved' ELSE 'ambiguous' END AS outcome
 FROM v"""
 
-OPEN_PURCHASING_PERIODS = with_cleaned("ref_codes") + f"""
-SELECT {LEDGER_ID} AS ledger_id, count(*) AS open_count, count(*) > 0 AS is_open
-FROM ref_codes_c p
+# Open purchasing periods of the run's ledger containing the run day.
+PURCHASING_OPEN_COUNT = f"""(SELECT count(*) FROM ref_codes_c p
 WHERE p.system = 'TARGET' AND p.kind = 'PERIOD' AND p.status = 'O' AND p.org_id = {LEDGER_ID}
   AND p.parent_id = (SELECT CASE WHEN count(*) = 1 THEN min(ref_id) END FROM ref_codes_c
                      WHERE system = 'TARGET' AND kind = 'APPLICATION' AND code = 'PO')
-  AND p.start_date <= CAST({AS_OF_DAY} AS TIMESTAMP) AND CAST({AS_OF_DAY} AS TIMESTAMP) < p.end_date"""
+  AND p.start_date <= CAST({AS_OF_DAY} AS TIMESTAMP) AND CAST({AS_OF_DAY} AS TIMESTAMP) < p.end_date)"""
 
-OPEN_INVENTORY_PERIODS = with_cleaned("ref_codes") + f"""
-SELECT count(*) AS open_count, count(*) > 0 AS is_open
-FROM ref_codes_c p
+# Inventory periods of the run's organization containing the run day.
+INVENTORY_OPEN_COUNT = f"""(SELECT count(*) FROM ref_codes_c p
 WHERE p.system = 'TARGET' AND p.kind = 'INV_PERIOD'
   AND EXISTS (SELECT 1 FROM ref_codes_c o WHERE o.system = 'TARGET' AND o.kind = 'ORGANIZATION'
                 AND upper(o.code) = 'DMI' AND o.ref_id = p.org_id)
-  AND CAST(p.start_date AS DATE) <= {AS_OF_DAY} AND {AS_OF_DAY} <= CAST(p.end_date AS DATE)"""
+  AND CAST(p.start_date AS DATE) <= {AS_OF_DAY} AND {AS_OF_DAY} <= CAST(p.end_date AS DATE))"""
+
+OPEN_PURCHASING_PERIODS = with_cleaned("ref_codes") + f"""
+SELECT {LEDGER_ID} AS ledger_id, {PURCHASING_OPEN_COUNT} AS open_count,
+  {PURCHASING_OPEN_COUNT} > 0 AS is_open"""
+
+OPEN_INVENTORY_PERIODS = with_cleaned("ref_codes") + f"""
+SELECT {INVENTORY_OPEN_COUNT} AS open_count, {INVENTORY_OPEN_COUNT} > 0 AS is_open"""
 
 RUN_CONSTANTS = with_cleaned("ref_codes") + f"""
 SELECT

@@ -61,7 +61,10 @@ def validated_headers(e: Env, scope_from: int | None, scope_to: int | None,
     """(picked headers validated and numbered, unpicked headers)."""
     h = e["stg_headers"]
     picked, others = _split(h, in_range(h["scope_id"], scope_from, scope_to) & picked_for("validate"))
-    hv = dense_ids(vh(picked, e), header_order(), e.cfg.header_start, "header_interface_id")
+    # Written before numbering: the range partitioning samples its input
+    # and then reads it again, which must not repeat the lookups.
+    checked = materialize(vh(picked, e), "checked-headers")
+    hv = dense_ids(checked, header_order(), e.cfg.header_start, "header_interface_id")
     return materialize(hv, "validated-headers"), others
 
 

@@ -1,7 +1,9 @@
 """SQL statements of what the validation, load, reconciliation and audit
 reports return (DuckDB), with the default run constants."""
 
-from docshift.plans.lookups_sql import ACTIVE, LEDGER_ID, NOT_EXPIRED, UNIT_ID
+from docshift.plans.lookups_sql import (
+    ACTIVE, INVENTORY_OPEN_COUNT, LEDGER_ID, NOT_EXPIRED, PURCHASING_OPEN_COUNT, UNIT_ID,
+)
 from docshift.plans.sql_common import AS_OF, AS_OF_DAY, resolve_outcome, with_cleaned
 
 VALIDATE_PICK = "upper(process_status) IN ('NEW', 'VALIDATION ERROR', 'IMPORT ERROR')"
@@ -320,4 +322,82 @@ SELECT 'line', shipment_header_id, transaction_id, NULL, process_status FROM stg
 WHERE scope_id IS NOT NULL AND shipment_header_id IN (SELECT shipment_header_id FROM docs)
   AND COALESCE(lower(process_status) NOT IN ('interfaced', 'success'), TRUE)"""
 
-__all__ = ["AS_OF_DAY", "LEDGER_ID", "UNIT_ID"]
+
+def _fails(outcome: str) -> str:
+    return f"{outcome} IN ('missing', 'ambiguous')"
+
+
+def _loc_key(col: str) -> str:
+    return f"CASE WHEN upper({col}) = 'CORPORATE' THEN {col} ELSE '0' || {col} END"
+
+
+VALIDATED_HEADERS = with_cleaned("stg_headers", "ref_codes") + f""",
+sup AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER' AND flag = 'Y'
+        AND {ACTIVE}),
+site AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER_SITE'
+         AND org_id = {UNIT_ID} AND {NOT_EXPIRED}),
+loc AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'LOCATION' AND {NOT_EXPIRED}),
+emp AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'PERSON' AND type_id = 6
+        AND start_date IS NOT NULL AND end_date IS NOT NULL
+        AND start_date <= {AS_OF} AND {AS_OF} <= end_date),
+terms AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'TERMS' AND upper(flag) = 'Y'),
+vm AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'VALUE_MAP'
+       AND code = 'AP_TERMS_MAP' AND {NOT_EXPIRED}),
+p AS (SELECT * FROM stg_headers_c WHERE scope_id IS NOT NULL AND {VALIDATE_PICK}),
+a AS (SELECT p.*,
+  {resolve_outcome("SELECT count(*) FROM sup WHERE sup.code = p.vendor_num",
+                   "p.vendor_num IS NOT NULL AND p.vendor_name IS NOT NULL")} AS vo,
+  {_loc_key('p.ship_to_location_code')} AS lk,
+  {resolve_outcome("SELECT count(*) FROM emp WHERE upper(emp.name) = upper(p.employee_name)",
+                   "p.employee_name IS NOT NULL AND p.employee_number IS NOT NULL")} AS eo,
+  NULLIF(trim(p.payment_terms), '') AS tk,
+  (SELECT count(*) FROM vm WHERE vm.name = p.payment_terms) AS mn,
+  (SELECT min(vm.value) FROM vm WHERE vm.name = p.payment_terms) AS mv
+  FROM p),
+b AS (SELECT a.*,
+  CASE WHEN vo = 'resolved' THEN (SELECT min(ref_id) FROM sup WHERE sup.code = a.vendor_num) END AS vid,
+  {resolve_outcome("SELECT count(*) FROM loc WHERE loc.code = a.lk",
+                   "a.ship_to_location_code IS NOT NULL")} AS lo,
+  (SELECT count(*) FROM terms WHERE terms.name = a.tk) AS dn,
+  NULLIF(trim(CASE WHEN mn = 1 THEN mv END), '') AS mk
+  FROM a),
+c AS (SELECT b.*,
+  {resolve_outcome("SELECT count(*) FROM site WHERE site.parent_id = b.vid "
+                   "AND upper(site.code) = upper(b.vendor_site_code)",
+                   "b.vid IS NOT NULL AND b.vendor_site_code IS NOT NULL")} AS so,
+  (SELECT count(*) FROM terms WHERE terms.name = b.mk) AS an
+  FROM b),
+d AS (SELECT c.*,
+  CASE WHEN payment_terms IS NULL THEN 'skipped' WHEN dn = 1 THEN 'resolved'
+       WHEN mn = 1 AND mv IS NOT NULL AND an = 1 THEN 'mapped'
+       WHEN dn > 1 OR mn > 1 OR (mn = 1 AND mv IS NOT NULL AND an > 1) THEN 'ambiguous'
+       ELSE 'missing' END AS tho,
+  list_filter([
+    CASE WHEN NOT ({PURCHASING_OPEN_COUNT} > 0) THEN 'purchasing_period' END,
+    CASE WHEN NOT ({INVENTORY_OPEN_COUNT} > 0) THEN 'inventory_period' END,
+    CASE WHEN {_fails('vo')} THEN 'vendor' END,
+    CASE WHEN {_fails('so')} THEN 'vendor_site' END,
+    CASE WHEN {_fails('lo')} THEN 'ship_to_location' END,
+    CASE WHEN {_fails('eo')} THEN 'employee' END,
+    NULL], lambda x: x IS NOT NULL) AS codes
+  FROM c)
+SELECT shipment_header_id, ship_to_location_code, vid AS vendor_id_r12,
+  CASE WHEN so = 'resolved' THEN (SELECT min(ref_id) FROM site WHERE site.parent_id = d.vid
+       AND upper(site.code) = upper(d.vendor_site_code)) END AS vendor_site_id_r12,
+  CASE WHEN lo = 'resolved' THEN (SELECT min(ref_id) FROM loc WHERE loc.code = d.lk) END
+    AS ship_to_location_id_r12,
+  CASE WHEN eo = 'resolved' THEN (SELECT min(ref_id) FROM emp
+       WHERE upper(emp.name) = upper(d.employee_name)) END AS employee_id_r12,
+  CASE WHEN tho = 'resolved' THEN (SELECT min(ref_id) FROM terms WHERE terms.name = d.tk)
+       WHEN tho = 'mapped' THEN (SELECT min(ref_id) FROM terms WHERE terms.name = d.mk) END
+    AS payment_terms_id_r12,
+  {UNIT_ID} AS org_id_r12,
+  CASE WHEN ship_to_organization_id IS NOT NULL THEN {INVENTORY_ORG_ID} END
+    AS ship_to_organization_id_r12,
+  {USER_ID} AS created_by,
+  CASE WHEN {_fails('tho')} THEN list_append(codes, 'payment_terms') ELSE codes END AS error_codes,
+  CASE WHEN len(codes) > 0 OR {_fails('tho')} THEN 'validation error' ELSE 'validated' END
+    AS process_status,
+  'Validation' AS process_stage
+FROM d"""
+
