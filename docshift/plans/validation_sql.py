@@ -331,7 +331,7 @@ def _loc_key(col: str) -> str:
     return f"CASE WHEN upper({col}) = 'CORPORATE' THEN {col} ELSE '0' || {col} END"
 
 
-VALIDATED_HEADERS = with_cleaned("stg_headers", "ref_codes") + f""",
+_HEADER_VALIDATION_CTES = f"""
 sup AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER' AND flag = 'Y'
         AND {ACTIVE}),
 site AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER_SITE'
@@ -380,8 +380,8 @@ d AS (SELECT c.*,
     CASE WHEN {_fails('lo')} THEN 'ship_to_location' END,
     CASE WHEN {_fails('eo')} THEN 'employee' END,
     NULL], lambda x: x IS NOT NULL) AS codes
-  FROM c)
-SELECT shipment_header_id, ship_to_location_code, vid AS vendor_id_r12,
+  FROM c),
+vh AS (SELECT shipment_header_id, ship_to_location_code, vendor_site_code, scope_id, header_interface_id AS old_interface_id, vid AS vendor_id_r12,
   CASE WHEN so = 'resolved' THEN (SELECT min(ref_id) FROM site WHERE site.parent_id = d.vid
        AND upper(site.code) = upper(d.vendor_site_code)) END AS vendor_site_id_r12,
   CASE WHEN lo = 'resolved' THEN (SELECT min(ref_id) FROM loc WHERE loc.code = d.lk) END
@@ -399,5 +399,156 @@ SELECT shipment_header_id, ship_to_location_code, vid AS vendor_id_r12,
   CASE WHEN len(codes) > 0 OR {_fails('tho')} THEN 'validation error' ELSE 'validated' END
     AS process_status,
   'Validation' AS process_stage
-FROM d"""
+FROM d)"""
 
+VALIDATED_HEADERS = with_cleaned("stg_headers", "ref_codes") + ",\n" + _HEADER_VALIDATION_CTES + """
+SELECT shipment_header_id, ship_to_location_code, vendor_id_r12, vendor_site_id_r12,
+  ship_to_location_id_r12, employee_id_r12, payment_terms_id_r12, org_id_r12,
+  ship_to_organization_id_r12, created_by, error_codes, process_status, process_stage
+FROM vh"""
+
+
+
+# Lines are validated against the headers as they stand after the header
+# pass: picked headers with their new status and dense id, others as stored.
+_LINE_VALIDATION_CTES = f"""hnew AS (SELECT shipment_header_id, process_status,
+  ROW_NUMBER() OVER (ORDER BY shipment_header_id NULLS FIRST, ship_to_location_code NULLS FIRST,
+                     vendor_site_code NULLS FIRST, scope_id NULLS FIRST) AS header_interface_id
+  FROM vh
+  UNION ALL
+  SELECT shipment_header_id, process_status, header_interface_id FROM stg_headers_c
+  WHERE NOT (scope_id IS NOT NULL AND COALESCE({VALIDATE_PICK}, FALSE))),
+cats AS (
+  SELECT c.ref_id, upper(c.code) AS ucode FROM ref_codes_c c
+  JOIN ref_codes_c m ON m.system = 'TARGET' AND m.kind = 'CATEGORY_SET_MEMBER' AND m.ref_id = c.ref_id
+  JOIN ref_codes_c s ON s.system = 'TARGET' AND s.kind = 'CATEGORY_SET' AND s.name = 'Inventory'
+    AND m.parent_id = s.ref_id
+  WHERE c.system = 'TARGET' AND c.kind = 'CATEGORY' AND c.flag = 'Y'),
+u AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'UOM' AND {NOT_EXPIRED}),
+rs AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'REASON'),
+pos AS (SELECT * FROM target_pos_c WHERE authorization_status = 'APPROVED' AND enabled_flag = 'Y'
+  AND (start_date_active IS NULL OR start_date_active <= {AS_OF})
+  AND (end_date_active IS NULL OR end_date_active >= {AS_OF}) AND org_id = {UNIT_ID}),
+l0 AS (SELECT * FROM stg_lines_c WHERE scope_id IS NOT NULL AND {VALIDATE_PICK}),
+l1 AS (SELECT l0.*,
+  EXISTS (SELECT 1 FROM hnew h WHERE h.shipment_header_id = l0.shipment_header_id
+            AND upper(h.process_status) = 'VALIDATION ERROR') AS hf,
+  {resolve_outcome("SELECT count(*) FROM sup WHERE sup.code = l0.vendor",
+                   "l0.vendor IS NOT NULL AND l0.vendor_name IS NOT NULL")} AS vo,
+  upper(split_part(l0.category, '.', 1)) AS seg,
+  {_loc_key('l0.location_code')} AS lk, {_loc_key('l0.deliverto')} AS dk,
+  {resolve_outcome("SELECT count(*) FROM emp WHERE upper(emp.name) = upper(l0.employee_name)",
+                   "l0.employee_name IS NOT NULL AND l0.employee_number IS NOT NULL")} AS eo,
+  {resolve_outcome("SELECT count(DISTINCT po_header_id) FROM pos WHERE pos.segment1 = l0.po_number",
+                   "l0.po_number IS NOT NULL")} AS ho,
+  {resolve_outcome("SELECT count(*) FROM rs WHERE upper(rs.name) = upper(l0.reason_name)",
+                   "l0.reason_name IS NOT NULL")} AS ro,
+  {resolve_outcome("SELECT count(*) FROM u WHERE u.code = l0.uom", "l0.uom IS NOT NULL")} AS uo,
+  (SELECT count(*) FROM hnew h WHERE h.shipment_header_id = l0.shipment_header_id) AS hn
+  FROM l0),
+l2 AS (SELECT l1.*,
+  CASE WHEN vo = 'resolved' THEN (SELECT min(ref_id) FROM sup WHERE sup.code = l1.vendor) END AS vid,
+  CASE WHEN ho = 'resolved' THEN (SELECT min(po_header_id) FROM pos
+       WHERE pos.segment1 = l1.po_number) END AS hid,
+  {resolve_outcome("SELECT count(*) FROM cats WHERE cats.ucode = l1.seg",
+                   "l1.category IS NOT NULL")} AS co,
+  {resolve_outcome("SELECT count(*) FROM loc WHERE loc.code = l1.lk",
+                   "l1.location_code IS NOT NULL")} AS lo,
+  {resolve_outcome("SELECT count(*) FROM loc WHERE loc.code = l1.dk",
+                   "l1.deliverto IS NOT NULL")} AS dlo
+  FROM l1),
+l3 AS (SELECT l2.*,
+  {resolve_outcome("SELECT count(*) FROM site WHERE site.parent_id = l2.vid "
+                   "AND upper(site.code) = upper(l2.vendor_site_code)",
+                   "l2.vid IS NOT NULL AND l2.vendor_site_code IS NOT NULL")} AS so,
+  {resolve_outcome("SELECT count(*) FROM target_pos_c d WHERE d.po_header_id = l2.hid "
+                   "AND d.line_num = l2.po_line_num AND d.shipment_num = l2.shipment_num "
+                   "AND d.distribution_num = l2.po_distribution_num AND d.org_id = " + UNIT_ID,
+                   "l2.po_line_num IS NOT NULL AND l2.shipment_num IS NOT NULL "
+                   "AND l2.po_distribution_num IS NOT NULL AND l2.hid IS NOT NULL")} AS dio
+  FROM l2),
+l4 AS (SELECT l3.*,
+  CASE WHEN dio = 'resolved' THEN (SELECT min(d.po_line_id) FROM target_pos_c d
+       WHERE d.po_header_id = l3.hid AND d.line_num = l3.po_line_num
+       AND d.shipment_num = l3.shipment_num AND d.distribution_num = l3.po_distribution_num
+       AND d.org_id = {UNIT_ID}) END AS pl_id,
+  CASE WHEN dio = 'resolved' THEN (SELECT min(d.line_location_id) FROM target_pos_c d
+       WHERE d.po_header_id = l3.hid AND d.line_num = l3.po_line_num
+       AND d.shipment_num = l3.shipment_num AND d.distribution_num = l3.po_distribution_num
+       AND d.org_id = {UNIT_ID}) END AS pll_id,
+  CASE WHEN dio = 'resolved' THEN (SELECT min(d.po_distribution_id) FROM target_pos_c d
+       WHERE d.po_header_id = l3.hid AND d.line_num = l3.po_line_num
+       AND d.shipment_num = l3.shipment_num AND d.distribution_num = l3.po_distribution_num
+       AND d.org_id = {UNIT_ID}) END AS pd_id
+  FROM l3),
+l5 AS (SELECT l4.*,
+  EXISTS (SELECT 1 FROM target_rcv_c t WHERE t.source_table = 'RCV_TRANSACTIONS'
+    AND t.po_header_id = l4.hid AND t.po_line_id = l4.pl_id
+    AND t.po_line_location_id = l4.pll_id AND t.po_distribution_id = l4.pd_id
+    AND t.interface_source_line_id = l4.shipment_line_id) AS ar
+  FROM l4),
+l6 AS (SELECT l5.*, list_filter([
+    CASE WHEN hf THEN 'header_failed' END,
+    CASE WHEN NOT ({PURCHASING_OPEN_COUNT} > 0) THEN 'purchasing_period' END,
+    CASE WHEN NOT ({INVENTORY_OPEN_COUNT} > 0) THEN 'inventory_period' END,
+    CASE WHEN {_fails('vo')} THEN 'vendor' END,
+    CASE WHEN {_fails('so')} THEN 'vendor_site' END,
+    CASE WHEN {_fails('co')} THEN 'category' END,
+    CASE WHEN {_fails('lo')} THEN 'location' END,
+    CASE WHEN {_fails('dlo')} THEN 'deliver_to' END,
+    CASE WHEN {_fails('eo')} THEN 'employee' END,
+    CASE WHEN {_fails('ho')} THEN 'po_number' END,
+    CASE WHEN {_fails('dio')} THEN 'po_distribution' END,
+    CASE WHEN {_fails('ro')} THEN 'reason' END,
+    CASE WHEN {_fails('uo')} THEN 'uom' END,
+    CASE WHEN ar THEN 'already_received' END,
+    CASE WHEN hn <> 1 THEN 'header_link' END], lambda x: x IS NOT NULL) AS codes
+  FROM l5)"""
+
+VALIDATED_LINES = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
+                               "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + ",\n" + \
+    _LINE_VALIDATION_CTES + f"""
+SELECT transaction_id,
+  CASE WHEN hn = 1 THEN (SELECT min(h.header_interface_id) FROM hnew h
+       WHERE h.shipment_header_id = l6.shipment_header_id) END AS header_interface_id,
+  vid AS txn_vendor_id_r12,
+  CASE WHEN co = 'resolved' THEN (SELECT min(ref_id) FROM cats WHERE cats.ucode = l6.seg) END
+    AS category_id_r12,
+  CASE WHEN lo = 'resolved' THEN (SELECT min(ref_id) FROM loc WHERE loc.code = l6.lk) END
+    AS location_id_r12,
+  CASE WHEN dlo = 'resolved' THEN (SELECT min(ref_id) FROM loc WHERE loc.code = l6.dk) END
+    AS deliver_to_location_id_r12,
+  hid AS po_header_id_r12, pd_id AS po_distribution_id_r12,
+  CASE WHEN ro = 'resolved' THEN (SELECT min(ref_id) FROM rs
+       WHERE upper(rs.name) = upper(l6.reason_name)) END AS reason_id_r12,
+  CASE WHEN uo = 'resolved' THEN uom END AS uom_r12,
+  {UNIT_ID} AS org_id_r12, {USER_ID} AS user_id_r12, codes AS error_codes,
+  CASE WHEN len(codes) = 0 THEN 'validated' ELSE 'validation error' END AS process_status,
+  'Validation' AS process_stage
+FROM l6"""
+
+
+# A whole validation run: lines numbered from 1 in transaction order, then
+# validated lines of a document with a failed line fail as siblings.
+VALIDATION_RUN_LINES = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
+                                    "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + ",\n" + \
+    _LINE_VALIDATION_CTES + f""",
+vl AS (SELECT transaction_id, shipment_header_id,
+  CASE WHEN hn = 1 THEN (SELECT min(h.header_interface_id) FROM hnew h
+       WHERE h.shipment_header_id = l6.shipment_header_id) END AS header_interface_id,
+  ROW_NUMBER() OVER (ORDER BY transaction_id NULLS FIRST) AS interface_transaction_id,
+  codes, CASE WHEN len(codes) = 0 THEN 'validated' ELSE 'validation error' END AS st
+  FROM l6),
+failed_docs AS (
+  SELECT shipment_header_id FROM vl WHERE st = 'validation error'
+  UNION
+  SELECT shipment_header_id FROM stg_lines_c
+  WHERE scope_id IS NOT NULL AND NOT COALESCE({VALIDATE_PICK}, FALSE)
+    AND upper(process_status) = 'VALIDATION ERROR')
+SELECT transaction_id, shipment_header_id, header_interface_id, interface_transaction_id,
+  CASE WHEN st = 'validated' AND shipment_header_id IN (SELECT shipment_header_id FROM failed_docs)
+       THEN list_append(codes, 'sibling_failed') ELSE codes END AS error_codes,
+  CASE WHEN st = 'validated' AND shipment_header_id IN (SELECT shipment_header_id FROM failed_docs)
+       THEN 'validation error' ELSE st END AS process_status,
+  'Validation' AS process_stage
+FROM vl"""

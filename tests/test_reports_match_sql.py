@@ -55,6 +55,8 @@ PAIRS = [
     (lookups.inventory_period_open, ls.OPEN_INVENTORY_PERIODS),
     (lookups.run_context, ls.RUN_CONSTANTS),
     (validation.validate_headers, vs.VALIDATED_HEADERS),
+    (validation.validate_lines, vs.VALIDATED_LINES),
+    (stages.validate_receipts, vs.VALIDATION_RUN_LINES),
     (validation.select_by_status, vs.ROWS_BY_PURPOSE),
     (validation.collect_errors, vs.THREE_RULE_ERRORS),
     (validation.staging_write_back, vs.LINES_AFTER_WRITE_BACK),
