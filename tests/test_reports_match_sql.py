@@ -56,7 +56,6 @@ PAIRS = [
     (lookups.run_context, ls.RUN_CONSTANTS),
     (validation.validate_headers, vs.VALIDATED_HEADERS),
     (validation.validate_lines, vs.VALIDATED_LINES),
-    (stages.validate_receipts, vs.VALIDATION_RUN_LINES),
     (validation.select_by_status, vs.ROWS_BY_PURPOSE),
     (validation.collect_errors, vs.THREE_RULE_ERRORS),
     (validation.staging_write_back, vs.LINES_AFTER_WRITE_BACK),
@@ -108,3 +107,26 @@ def test_interface_ids_are_dense_in_key_order(spark, data_dir, folder):
     for entity in ("header", "line"):
         ids = sorted(r[4] for r in got if r[0] == entity)
         assert ids == list(range(1, len(ids) + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_validation_run_matches_sql(spark, data_dir, folder):
+    """The whole validation run; lines that repeat a transaction id tie in
+    the numbering order, so their interface ids are compared as sets."""
+    base = os.path.join(data_dir, folder)
+    got = rows_of(stages.validate_receipts(spark, base))
+    want = duck(base, vs.VALIDATION_RUN_LINES)
+    id_at = 3
+
+    def without_ids(rows):
+        return [r[:id_at] + r[id_at + 1:] for r in rows]
+
+    def ids_by_txn(rows):
+        groups = collections.defaultdict(list)
+        for r in rows:
+            groups[r[0]].append(r[id_at])
+        return {k: sorted(v) for k, v in groups.items()}
+
+    only_spark, only_sql = diff(without_ids(got), without_ids(want))
+    assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
+    assert ids_by_txn(got) == ids_by_txn(want)
