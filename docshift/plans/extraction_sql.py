@@ -116,3 +116,26 @@ FROM lines GROUP BY vendor"""
 
 LANDED_RECEIPT_TXNS = with_cleaned("receipt_txns") + """
 SELECT DISTINCT * FROM receipt_txns_c"""
+
+
+# Documents flagged for re-processing in staging, read as stored ('' is not
+# a flag and is not a loaded status, as it would be once read as NULL).
+_FLAGGED_DOCS = """(SELECT shipment_header_id FROM stg_headers
+   WHERE scope_id IS NOT NULL AND upper(process_status) = 'RE-PROCESS'
+   UNION SELECT shipment_header_id FROM stg_lines
+   WHERE scope_id IS NOT NULL AND upper(process_status) = 'RE-PROCESS')"""
+_UNLOADED = "COALESCE(lower(NULLIF({c}, '')) NOT IN ('interfaced', 'success'), TRUE)"
+_REEXTRACT_SHIPMENTS = f"""line_location_id_11i IN (
+  SELECT l.po_line_location_id FROM stg_lines l
+  WHERE l.scope_id IS NOT NULL AND l.shipment_header_id IN {_FLAGGED_DOCS}
+    AND {_UNLOADED.format(c='l.process_status')})"""
+
+REEXTRACTED_LINES = extraction_ctes(require_received=False,
+                                    shipment_filter=_REEXTRACT_SHIPMENTS) + f""",
+kept AS (SELECT transaction_id FROM stg_lines s
+         WHERE NOT (s.scope_id IS NOT NULL AND s.shipment_header_id IN {_FLAGGED_DOCS}
+                    AND {_UNLOADED.format(c='s.process_status')}))
+SELECT transaction_id, shipment_header_id, scope_id, po_line_location_id, vendor, vendor_site_code,
+  uom, receipt_quantity, process_status, process_stage
+FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM kept WHERE kept.transaction_id = l.transaction_id)"""

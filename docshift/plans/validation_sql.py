@@ -552,3 +552,36 @@ SELECT transaction_id, shipment_header_id, header_interface_id, interface_transa
        THEN 'validation error' ELSE st END AS process_status,
   'Validation' AS process_stage
 FROM vl"""
+
+
+_FOLDED = """
+he AS ({headers}),
+le AS ({lines}),
+h2 AS (SELECT h.*, COALESCE(he.msgs, CAST([] AS VARCHAR[])) AS msgs,
+  CASE WHEN he.iid IS NOT NULL THEN 'import error' ELSE h.process_status END AS st
+  FROM stg_headers_c h LEFT JOIN he ON he.iid = h.header_interface_id),
+l2 AS (SELECT l.*, COALESCE(le.msgs, CAST([] AS VARCHAR[])) AS msgs,
+  CASE WHEN le.iid IS NOT NULL THEN 'import error' ELSE l.process_status END AS st
+  FROM stg_lines_c l LEFT JOIN le ON le.iid = l.interface_transaction_id),
+hset AS (SELECT DISTINCT header_interface_id AS id FROM l2
+         WHERE upper(st) = 'IMPORT ERROR' AND header_interface_id IS NOT NULL),
+lset AS (SELECT DISTINCT header_interface_id AS id FROM h2
+         WHERE upper(st) = 'IMPORT ERROR' AND header_interface_id IS NOT NULL),
+h3 AS (SELECT h2.*, CASE WHEN header_interface_id IN (SELECT id FROM hset) THEN 'import error'
+       ELSE st END AS st2 FROM h2),
+l3 AS (SELECT l2.*, CASE WHEN header_interface_id IN (SELECT id FROM lset) THEN 'import error'
+       ELSE st END AS st2 FROM l2)""".format(
+    headers=_COUNTING.format(id="interface_header_id", table="RCV_HEADERS_INTERFACE"),
+    lines=_COUNTING.format(id="interface_line_id", table="RCV_TRANSACTIONS_INTERFACE"))
+
+# Reconciliation: import errors folded in, spread one hop, finished rows marked.
+RECONCILED_STAGING = with_cleaned("stg_headers", "stg_lines", "target_rcv", "import_errors") + \
+    "," + _FOLDED + """
+SELECT 'header' AS entity, shipment_header_id, CAST(NULL AS BIGINT) AS transaction_id,
+  CASE WHEN st2 = 'interfaced' AND group_id IS NOT NULL THEN 'success' ELSE st2 END
+    AS process_status, msgs AS error_messages
+FROM h3
+UNION ALL
+SELECT 'line', shipment_header_id, transaction_id,
+  CASE WHEN st2 = 'interfaced' AND group_id IS NOT NULL THEN 'success' ELSE st2 END, msgs
+FROM l3"""

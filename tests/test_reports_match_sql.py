@@ -33,6 +33,8 @@ PAIRS = [
     (stages.staging_refresh, xs.LINE_STAGING_AFTER_REFRESH),
     (stages.staging_append_new, xs.LINE_STAGING_AFTER_APPEND),
     (stages.reextract_scope, vs.REEXTRACT_SHIPMENTS),
+    (stages.reextract_receipts, xs.REEXTRACTED_LINES),
+    (stages.reconcile_imports, vs.RECONCILED_STAGING),
     (stages.reextract_purge, vs.PURGED_STAGING_ROWS),
     (lookups.resolve_unique_vendor, ls.VENDOR_IDS_ANY_VALIDITY),
     (lookups.resolve_vendor, ls.HEADER_VENDOR_IDS),
