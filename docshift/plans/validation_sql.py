@@ -5,6 +5,7 @@ from docshift.plans.lookups_sql import (
     ACTIVE, INVENTORY_OPEN_COUNT, LEDGER_ID, NOT_EXPIRED, PURCHASING_OPEN_COUNT, UNIT_ID,
 )
 from docshift.plans.sql_common import AS_OF, AS_OF_DAY, resolve_outcome, with_cleaned
+from docshift.sources.schemas import INTERFACE_WIDTHS
 
 VALIDATE_PICK = "upper(process_status) IN ('NEW', 'VALIDATION ERROR', 'IMPORT ERROR')"
 LOAD_PICK = "upper(process_status) = 'VALIDATED'"
@@ -585,3 +586,77 @@ UNION ALL
 SELECT 'line', shipment_header_id, transaction_id,
   CASE WHEN st2 = 'interfaced' AND group_id IS NOT NULL THEN 'success' ELSE st2 END, msgs
 FROM l3"""
+
+
+_HEADER_STRINGS = ["processing_status_code", "receipt_source_code", "transaction_type",
+                   "vendor_num", "vendor_site_code", "ship_to_location_code",
+                   *[f"attribute{i}" for i in range(1, 12)]]
+_LINE_STRINGS = ["processing_status_code", "transaction_status_code", "receipt_source_code",
+                 "transaction_type", "auto_transact_code", "source_document_code",
+                 "processing_mode_code", "validation_flag", "uom_code", "destination_type_code",
+                 *[f"attribute{i}" for i in range(1, 15)]]
+
+
+def _reasons(id_col: str, strings: list[str]) -> str:
+    """Failed constraints of an interface row, in declaration order."""
+    parts = [f"CASE WHEN {id_col} IS NULL THEN 'not null: {id_col}' END",
+             f"CASE WHEN uses > 1 THEN 'unique: {id_col}' END"]
+    parts += [f"CASE WHEN strlen({name}) > {width} THEN 'width: {name} exceeds {width} bytes' END"
+              for name, width in INTERFACE_WIDTHS.items() if name in strings]
+    return ("NULLIF(array_to_string(list_filter([" + ", ".join(parts)
+            + "], lambda x: x IS NOT NULL), '; '), '')")
+
+
+def _checked(rows_sql: str, id_col: str, strings: list[str]) -> str:
+    return f"""SELECT r.*, {_reasons(id_col, strings)} AS reject_reason
+  FROM (SELECT x.*, CASE WHEN x.{id_col} IS NULL THEN 0 ELSE
+          count(*) OVER (PARTITION BY x.{id_col}) END AS uses FROM ({rows_sql}) x) r"""
+
+
+def _body(statement: str) -> str:
+    """The final SELECT of a statement built on cleaned-table CTEs."""
+    return statement[statement.rindex("\nSELECT "):]
+
+
+_LOAD_CTES = with_cleaned("stg_headers", "stg_lines", "ref_codes") + f""",
+hc AS ({_checked(_body(HEADER_INTERFACE_ROWS), "header_interface_id", _HEADER_STRINGS)}),
+lc AS ({_checked(_body(LINE_INTERFACE_ROWS), "interface_transaction_id", _LINE_STRINGS)})"""
+
+INTERFACE_ROWS_CHECKED = _LOAD_CTES + """
+SELECT 'header' AS entity, header_interface_id AS interface_id, reject_reason IS NULL AS accepted,
+  CASE WHEN reject_reason IS NULL THEN 'interfaced' ELSE 'load_error' END AS process_status,
+  reject_reason
+FROM hc
+UNION ALL
+SELECT 'line', interface_transaction_id, reject_reason IS NULL,
+  CASE WHEN reject_reason IS NULL THEN 'interfaced' ELSE 'load_error' END, reject_reason
+FROM lc"""
+
+# Import batches over every header interfaced after the load: stored
+# 'interfaced' rows that were not picked, plus picked rows accepted now.
+INTERFACE_LOAD_RESULT = _LOAD_CTES + f""",
+ih AS (SELECT header_interface_id FROM stg_headers_c
+       WHERE process_status = 'interfaced' AND header_interface_id IS NOT NULL
+         AND NOT (scope_id IS NOT NULL AND COALESCE({LOAD_PICK}, FALSE))
+       UNION ALL
+       SELECT header_interface_id FROM hc WHERE reject_reason IS NULL),
+p AS (SELECT min(header_interface_id) AS m, max(header_interface_id) AS mx, count(*) AS c FROM ih),
+q AS (SELECT m, CASE WHEN c > 10000 THEN CAST(round(CAST(c AS DECIMAL(38,6)) / 10000, 0) AS BIGINT)
+                     ELSE 1 END AS n, mx FROM p),
+w AS (SELECT m, CAST(round(CAST(mx - m AS DECIMAL(38,6)) / n, 0) AS BIGINT) AS w FROM q),
+hb AS (SELECT DISTINCT ih.header_interface_id,
+         1 + CAST(floor((ih.header_interface_id - w.m) / (w.w + 1)) AS BIGINT) AS group_id
+       FROM ih, w)
+SELECT 'header' AS entity, header_interface_id AS interface_id, header_interface_id,
+  CASE WHEN reject_reason IS NULL THEN 'interfaced' ELSE 'load_error' END AS process_status,
+  CASE WHEN reject_reason IS NULL THEN (SELECT min(group_id) FROM hb
+       WHERE hb.header_interface_id = hc.header_interface_id) END AS group_id,
+  reject_reason
+FROM hc
+UNION ALL
+SELECT 'line', interface_transaction_id, header_interface_id,
+  CASE WHEN reject_reason IS NULL THEN 'interfaced' ELSE 'load_error' END,
+  CASE WHEN reject_reason IS NULL THEN (SELECT min(group_id) FROM hb
+       WHERE hb.header_interface_id = lc.header_interface_id) END,
+  reject_reason
+FROM lc"""
