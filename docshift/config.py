@@ -36,8 +36,9 @@ class RunConfig:
     # First interface ids handed out by a validation run.
     header_start: int = 1
     line_start: int = 1
-    # Masters with at most this many rows are broadcast to the fact side.
-    broadcast_rows: int = 2_000_000
+    # Masters with at most this many rows are broadcast to the fact side; a
+    # lookup broadcasts one row per key (key, count, id), about 50 bytes.
+    broadcast_rows: int = 500_000
 
     def replace(self, **changes) -> "RunConfig":
         return dataclasses.replace(self, **changes)
