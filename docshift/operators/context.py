@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.config import RunConfig
-from docshift.functions.columns import active_on, not_expired
+from docshift.functions.columns import active_on
 from docshift.operators.masters import Masters
 from docshift.operators.resolve import AMBIGUOUS, MISSING, RESOLVED
 
@@ -157,7 +157,8 @@ def inventory_periods(masters: Masters, cfg: RunConfig) -> DataFrame:
         F.upper(F.col("code")) == F.lit(cfg.org_code.upper())
     ).select(F.col("ref_id").alias("org_ref_id"))
     day = as_of_day(cfg)
-    inside = p.join(F.broadcast(orgs), p["org_id"] == orgs["org_ref_id"], "left_semi").filter(
+    orgs = masters.hint(orgs, "TARGET", "ORGANIZATION")
+    inside = p.join(orgs, p["org_id"] == orgs["org_ref_id"], "left_semi").filter(
         (F.to_date(p["start_date"]) <= day) & (day <= F.to_date(p["end_date"]))
     )
     n = F.count(F.lit(1))
@@ -196,9 +197,3 @@ class RunContext:
             inventory_open=bool(inv["is_open"]),
         )
 
-
-__all__ = [
-    "RunContext", "as_of_col", "as_of_day", "context_row", "inventory_periods",
-    "not_expired", "operating_unit_lookup", "organization_lookup", "purchasing_periods",
-    "user_lookup",
-]

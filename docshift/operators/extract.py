@@ -157,10 +157,6 @@ def with_terms_name(rows: DataFrame, masters: Masters, terms_id: str = "payment_
 # Candidates
 
 
-def receive_transactions(txns: DataFrame) -> DataFrame:
-    return txns.filter(txns["transaction_type"] == RECEIVE)
-
-
 def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
                        scope_from: int | None = None, scope_to: int | None = None,
                        require_received: bool = True,

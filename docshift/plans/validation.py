@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.config import RunConfig
-from docshift.functions.columns import error_list, in_range, joined_errors
+from docshift.functions.columns import in_range, joined_errors
 from docshift.operators import lookups as lk
 from docshift.operators.cascade import cascade_header_to_lines, cascade_to_validated
 from docshift.operators.frames import conform
@@ -233,5 +233,3 @@ def cascade_to_siblings(spark: SparkSession, base: str, scope_from: int | None =
                                "sibling_failed")
     return out.select("transaction_id", "shipment_header_id", "process_status", "sibling_failed")
 
-
-__all__ = ["ValidationRun", "run_validation", "error_list"]

@@ -2,9 +2,9 @@
 reports return (DuckDB), with the default run constants."""
 
 from docshift.plans.lookups_sql import (
-    ACTIVE, INVENTORY_OPEN_COUNT, LEDGER_ID, NOT_EXPIRED, PURCHASING_OPEN_COUNT, UNIT_ID,
+    ACTIVE, INVENTORY_OPEN_COUNT, NOT_EXPIRED, PURCHASING_OPEN_COUNT, UNIT_ID,
 )
-from docshift.plans.sql_common import AS_OF, AS_OF_DAY, resolve_outcome, with_cleaned
+from docshift.plans.sql_common import AS_OF, resolve_outcome, with_cleaned
 from docshift.sources.schemas import INTERFACE_WIDTHS
 
 VALIDATE_PICK = "upper(process_status) IN ('NEW', 'VALIDATION ERROR', 'IMPORT ERROR')"
