@@ -81,7 +81,7 @@ def open_po_shipments(po_lines: DataFrame, scope_from: int | None = None,
 
 
 def receiver_exclusion(headers: DataFrame, people: DataFrame, cfg: RunConfig,
-                       employee_col: str = "employee_id", broadcast: bool = True) -> DataFrame:
+                       employee_col: str = "employee_id", broadcast: bool = False) -> DataFrame:
     """Drop rows whose receiving employee's chosen legacy version has the
     excluded person type. Adds ``person_type_id``, ``employee_name`` and
     ``employee_number`` of that version (NULL when there is none)."""
