@@ -233,3 +233,21 @@ def cascade_to_siblings(spark: SparkSession, base: str, scope_from: int | None =
                                "sibling_failed")
     return out.select("transaction_id", "shipment_header_id", "process_status", "sibling_failed")
 
+
+
+def validation_error_summary(spark: SparkSession, base: str, scope_from: int | None = None,
+                             scope_to: int | None = None,
+                             cfg: RunConfig | None = None) -> DataFrame:
+    """Failed rows and blocked documents per entity and error code after a
+    validation run: the size of each master-data fix a migration team has
+    to make before the next run. Exploded codes are counted with a grouped
+    aggregate that combines map-side."""
+    run = run_validation(env(spark, base, cfg), scope_from, scope_to)
+    codes = run.headers.select(
+        F.lit("header").alias("entity"), "shipment_header_id",
+        F.explode("error_codes").alias("error_code")).unionByName(
+        run.lines.select(F.lit("line").alias("entity"), "shipment_header_id",
+                         F.explode("error_codes").alias("error_code")))
+    return codes.groupBy("entity", "error_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("shipment_header_id").alias("documents"))

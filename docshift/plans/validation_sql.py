@@ -660,3 +660,28 @@ SELECT 'line', interface_transaction_id, header_interface_id,
        WHERE hb.header_interface_id = lc.header_interface_id) END,
   reject_reason
 FROM lc"""
+
+# Failed rows and blocked documents per entity and error code after a run.
+VALIDATION_ERRORS_PER_CODE = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
+                                          "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + \
+    ",\n" + _LINE_VALIDATION_CTES + f""",
+vl AS (SELECT shipment_header_id, codes,
+  CASE WHEN len(codes) = 0 THEN 'validated' ELSE 'validation error' END AS st FROM l6),
+failed_docs AS (
+  SELECT shipment_header_id FROM vl WHERE st = 'validation error'
+  UNION
+  SELECT shipment_header_id FROM stg_lines_c
+  WHERE scope_id IS NOT NULL AND NOT COALESCE({VALIDATE_PICK}, FALSE)
+    AND upper(process_status) = 'VALIDATION ERROR'),
+hc AS (SELECT shipment_header_id,
+  CASE WHEN process_status = 'validated'
+         AND shipment_header_id IN (SELECT shipment_header_id FROM failed_docs)
+       THEN list_append(error_codes, 'line_failed') ELSE error_codes END AS codes FROM vh),
+lc AS (SELECT shipment_header_id,
+  CASE WHEN st = 'validated' AND shipment_header_id IN (SELECT shipment_header_id FROM failed_docs)
+       THEN list_append(codes, 'sibling_failed') ELSE codes END AS codes FROM vl),
+x AS (SELECT 'header' AS entity, shipment_header_id, unnest(codes) AS error_code FROM hc
+      UNION ALL
+      SELECT 'line', shipment_header_id, unnest(codes) FROM lc)
+SELECT entity, error_code, count(*) AS rows, count(DISTINCT shipment_header_id) AS documents
+FROM x GROUP BY entity, error_code"""

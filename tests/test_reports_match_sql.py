@@ -58,6 +58,7 @@ PAIRS = [
     (lookups.run_context, ls.RUN_CONSTANTS),
     (validation.validate_headers, vs.VALIDATED_HEADERS),
     (validation.validate_lines, vs.VALIDATED_LINES),
+    (validation.validation_error_summary, vs.VALIDATION_ERRORS_PER_CODE),
     (validation.select_by_status, vs.ROWS_BY_PURPOSE),
     (validation.collect_errors, vs.THREE_RULE_ERRORS),
     (validation.staging_write_back, vs.LINES_AFTER_WRITE_BACK),
