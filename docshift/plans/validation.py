@@ -251,3 +251,24 @@ def validation_error_summary(spark: SparkSession, base: str, scope_from: int | N
     return codes.groupBy("entity", "error_code").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("shipment_header_id").alias("documents"))
+
+
+# Codes that only spread another row's failure across a document.
+CASCADE_CODES = ("header_failed", "line_failed", "sibling_failed")
+
+
+def blocked_documents_by_rule(spark: SparkSession, base: str, scope_from: int | None = None,
+                              scope_to: int | None = None,
+                              cfg: RunConfig | None = None) -> DataFrame:
+    """Receipt documents that one rule alone blocks after a validation run,
+    counted per rule: fixing that rule's master data releases them. The
+    per-document set holds at most one entry per rule, so a document with
+    very many lines still aggregates to a handful of codes map-side."""
+    run = run_validation(env(spark, base, cfg), scope_from, scope_to)
+    codes = run.headers.select("shipment_header_id", F.explode("error_codes").alias("code")) \
+        .unionByName(run.lines.select("shipment_header_id",
+                                      F.explode("error_codes").alias("code")))
+    own = codes.filter(~F.col("code").isin(*CASCADE_CODES))
+    per_doc = own.groupBy("shipment_header_id").agg(F.collect_set("code").alias("codes"))
+    single = per_doc.filter(F.size("codes") == 1).select(F.col("codes")[0].alias("error_code"))
+    return single.groupBy("error_code").agg(F.count(F.lit(1)).alias("documents"))

@@ -685,3 +685,16 @@ x AS (SELECT 'header' AS entity, shipment_header_id, unnest(codes) AS error_code
       SELECT 'line', shipment_header_id, unnest(codes) FROM lc)
 SELECT entity, error_code, count(*) AS rows, count(DISTINCT shipment_header_id) AS documents
 FROM x GROUP BY entity, error_code"""
+
+# Documents blocked by exactly one rule (cascade codes aside), per rule.
+DOCUMENTS_BLOCKED_BY_ONE_RULE = with_cleaned("stg_headers", "stg_lines", "ref_codes",
+                                             "target_pos", "target_rcv") + ",\n" + \
+    _HEADER_VALIDATION_CTES + ",\n" + _LINE_VALIDATION_CTES + """,
+rule_codes AS (SELECT shipment_header_id, unnest(error_codes) AS code FROM vh
+      UNION ALL
+      SELECT shipment_header_id, unnest(codes) FROM l6),
+doc_codes AS (SELECT shipment_header_id, list_distinct(list(code)) AS codes FROM rule_codes
+      WHERE code NOT IN ('header_failed', 'line_failed', 'sibling_failed')
+      GROUP BY shipment_header_id)
+SELECT codes[1] AS error_code, count(*) AS documents FROM doc_codes WHERE len(codes) = 1
+GROUP BY codes[1]"""

@@ -59,6 +59,7 @@ PAIRS = [
     (validation.validate_headers, vs.VALIDATED_HEADERS),
     (validation.validate_lines, vs.VALIDATED_LINES),
     (validation.validation_error_summary, vs.VALIDATION_ERRORS_PER_CODE),
+    (validation.blocked_documents_by_rule, vs.DOCUMENTS_BLOCKED_BY_ONE_RULE),
     (validation.select_by_status, vs.ROWS_BY_PURPOSE),
     (validation.collect_errors, vs.THREE_RULE_ERRORS),
     (validation.staging_write_back, vs.LINES_AFTER_WRITE_BACK),
