@@ -175,7 +175,7 @@ def run_load_stage(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=
                   f"{out_dir}/rcv_headers_interface")
     write_parquet(run.line_rows.filter(accepted).drop(*status_cols),
                   f"{out_dir}/rcv_transactions_interface", partition_by=["group_id"])
-    result = materialize(load_result(run), "load-result")
+    result = load_result(run)
     return _finish(e, out_dir, run.lines, run.headers, au.PROCESS, run_id, lambda ln, h: result)
 
 
