@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docshift.sources.sinks import materialize
+
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the row's position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -39,6 +41,9 @@ def dense_ids(df: DataFrame, order: list[Column], start: int, out: str,
             - F.shiftleft(F.col("__range").cast("bigint"), _POSITION_BITS),
         )
     )
+    # Positions and range counts must come from one computation of the
+    # ranges: written once, they cannot drift between the two reads.
+    ranged = materialize(ranged, "ranged-rows")
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     # At most ``n`` rows: one per range, so the window below is tiny.
     offsets = counts.select(
