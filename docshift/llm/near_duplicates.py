@@ -30,8 +30,6 @@ COORDINATES = 32
 # Sets that overlap by 0.8 collide in 25.6 of 32 coordinates, with a deviation of
 # 2.3: fewer than 16 collisions happen once in some ten thousand such pairs.
 COLLISIONS = 16
-# Two sets with that many collisions share one of the first coordinates.
-PREFIX = COORDINATES - COLLISIONS + 1
 HUB_ROUNDS = 2
 HASH_BYTES = 5  # of a shingle in a stored set; enough within a pair of documents
 
@@ -92,12 +90,20 @@ def _collisions(x: str, y: str) -> Column:
     return sum(same[1:], same[0])
 
 
-def _earlier(x: str, y: str) -> Column:
-    """Whether two signatures agree in a coordinate before that of the posting."""
-    out = F.lit(False)
-    for i in range(PREFIX - 1):
-        out |= (F.col(x)[i] == F.col(y)[i]) & (F.lit(i) < F.col("at"))
-    return out
+def _postings(nodes: DataFrame) -> DataFrame:
+    """(node, lists): the lists under which each node is posted.
+
+    Two nodes with enough collisions share a list even if each is only posted
+    under its rarest coordinate values, all but COLLISIONS - 1 of them. Values
+    that no other node has come first and need no list. So most texts without a
+    copy are not posted at all, and lists of common shingles stay short.
+    """
+    values = nodes.select("node", F.posexplode("signature").alias("at", "value")).select(
+        "node", F.xxhash64("at", "value").alias("list"))
+    shared = values.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
+    ranked = values.join(shared, "list").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "list"))).alias("ranked")).filter(F.size("ranked") >= COLLISIONS)
+    return ranked.select("node", F.slice("ranked.list", F.lit(1), F.size("ranked") - COLLISIONS + 1).alias("lists"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -113,17 +119,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = materialize(sketch(docs, shingle_words), "shingle-sets")
     real = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     names = real.groupBy("name").agg(F.min("doc_id").alias("node"))
-    nodes = materialize(
-        real.select("name", "doc_id", "signature", "n_shingles").join(names, "name")
-        .filter("doc_id = node").select("node", "name", "signature").dropDuplicates(["node", "name"]), "nodes")
-    posted = materialize(
-        nodes.select("node", F.posexplode(F.slice("signature", 1, PREFIX)).alias("at", "value")), "postings")
-    shared = posted.groupBy("at", "value").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x < y")
-    posted = materialize(posted.join(shared.select("at", "value"), ["at", "value"]), "shared-postings")
-    linked = posted.select("node").distinct()
-    linked = materialize(linked, "linked-nodes")
-    signatures = materialize(nodes.join(sized(linked), "node", "left_semi").select("node", "signature")
-                             .dropDuplicates(["node"]), "signatures")
+    nodes = (real.select("name", "doc_id", "signature").join(names, "name").filter("doc_id = node")
+             .dropDuplicates(["node"]).select("node", "signature"))
+    signatures = materialize(nodes.join(_postings(nodes), "node"), "signatures")
+    posted = signatures.select("node", F.explode("lists").alias("list"))
+    common = posted.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
+    posted = materialize(posted.join(common.select("list"), "list"), "postings")
+    linked = materialize(posted.select("node").distinct(), "linked-nodes")
     sets = sketches.select(F.col("doc_id").alias("node"), "n_shingles", "content")
 
     components = linked.select("node", F.col("node").alias("component"))
@@ -132,13 +134,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         # Posting lists whose members lie in several components.
         placed = posted.join(components, "node")
         order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        lists = placed.groupBy("at", "value").agg(
+        lists = placed.groupBy("list").agg(
             F.min("component").alias("x"), F.max("component").alias("y"),
             F.min_by("node", order).alias("hub"), F.min_by("component", order).alias("hub_component")).filter("x < y")
         if turn < HUB_ROUNDS:
-            pairs = (placed.join(lists, ["at", "value"]).filter("component <> hub_component")
+            pairs = (placed.join(lists, "list").filter("component <> hub_component")
                      .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-            pairs = (pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
+            pairs = (pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a").join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
                      .filter(_collisions("sa", "sb") >= COLLISIONS).select("a", "b"))
         else:
             pairs = _open_pairs(placed, lists, signatures)
@@ -166,19 +168,21 @@ def _open_pairs(placed: DataFrame, lists: DataFrame, signatures: DataFrame) -> D
     """All colliding pairs of sets that are still in different components.
 
     In each list, members outside its most common component meet all others. A
-    pair comes from the first list that both share, so it is made only once.
+    pair comes from one of the lists that both share, so it is made only once.
     """
-    members = placed.join(lists.select("at", "value"), ["at", "value"])
-    sizes = members.groupBy("at", "value", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("at", "value").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    minor = (members.join(main, ["at", "value"]).filter("component <> main")
-             .join(signatures.toDF("node", "sa"), "node")
-             .select("at", "value", F.col("node").alias("x"), F.col("component").alias("cx"), "main", "sa"))
-    others = members.join(signatures.toDF("node", "sb"), "node").select(
-        "at", "value", F.col("node").alias("y"), F.col("component").alias("cy"), "sb")
+    members = placed.join(lists.select("list"), "list")
+    sizes = members.groupBy("list", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("list").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    side = {x: signatures.select("node", F.col("signature").alias(f"s{x}"), F.col("lists").alias(f"l{x}"))
+            for x in "xy"}
+    minor = members.join(main, "list").filter("component <> main").join(side["x"], "node").select(
+        "list", "main", F.col("node").alias("x"), F.col("component").alias("cx"), "sx", "lx")
+    others = members.join(side["y"], "node").select(
+        "list", F.col("node").alias("y"), F.col("component").alias("cy"), "sy", "ly")
     meet = ((F.col("cx") != F.col("cy")) & ((F.col("cy") == F.col("main")) | (F.col("x") < F.col("y")))
-            & (_collisions("sa", "sb") >= COLLISIONS) & ~_earlier("sa", "sb"))
-    return (minor.join(others, ["at", "value"]).filter(meet)
+            & (_collisions("sx", "sy") >= COLLISIONS)
+            & (F.array_min(F.array_intersect("lx", "ly")) == minor["list"]))
+    return (minor.join(others, (minor["list"] == others["list"]) & meet)
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
