@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from docshift.llm.text import portions, text_array
 
 SPACE = "\u2581"  # stands for a blank in pieces
-PORTION = 16 << 20
+PORTION = 6 << 20
 START = -1  # the state before a word's first piece
 MEMO_BITS = 21
 
