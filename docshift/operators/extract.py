@@ -143,14 +143,22 @@ def with_distribution_number(rows: DataFrame, dists: DataFrame) -> DataFrame:
 
 
 def with_terms_name(rows: DataFrame, masters: Masters, terms_id: str = "payment_terms_id") -> DataFrame:
+    """Name of the legacy payment terms; terms in use that have several rows
+    fail the job, as they have no single name."""
     terms = masters.hint(
-        masters.legacy("TERMS").select(
-            F.col("ref_id").alias("terms_ref_id"), F.col("name").alias("payment_terms")
+        masters.legacy("TERMS").groupBy(F.col("ref_id").alias("terms_ref_id")).agg(
+            F.min("name").alias("terms_name"), F.count("*").alias("terms_count")
         ),
         LEGACY,
         "TERMS",
     )
-    return rows.join(terms, rows[terms_id] == terms["terms_ref_id"], "left").drop("terms_ref_id")
+    name = F.when(
+        F.col("terms_count") > 1,
+        F.raise_error(F.concat(F.lit("legacy payment terms have several rows: "),
+                               F.col("terms_ref_id").cast("string"))).cast("string"),
+    ).otherwise(F.col("terms_name"))
+    return rows.join(terms, rows[terms_id] == terms["terms_ref_id"], "left").withColumn(
+        "payment_terms", name).drop("terms_ref_id", "terms_name", "terms_count")
 
 
 # ---------------------------------------------------------------------------
@@ -310,7 +318,7 @@ def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig,
     """
     w = latest
     vendors = masters.hint(
-        masters.legacy("VENDOR").select(
+        masters.legacy_version("VENDOR", "code", "name").select(
             F.col("ref_id").alias("tv_ref_id"),
             F.col("code").alias("vendor"),
             F.col("name").alias("txn_vendor_name"),
@@ -341,7 +349,8 @@ def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig,
     def code_of(kind: str, key: str, out: str, field: str = "code") -> None:
         nonlocal w
         m = masters.hint(
-            masters.legacy(kind).select(F.col("ref_id").alias(f"{out}_ref"), F.col(field).alias(out)),
+            masters.legacy_version(kind, field).select(
+                F.col("ref_id").alias(f"{out}_ref"), F.col(field).alias(out)),
             LEGACY,
             kind,
         )

@@ -151,7 +151,7 @@ def category_members(masters: Masters, cfg: RunConfig) -> DataFrame:
     )
     sets = masters.target("CATEGORY_SET")
     sets = sets.filter(sets["name"] == F.lit(cfg.set_name)).select(F.col("ref_id").alias("set_id"))
-    members = mem.join(sets, mem["mem_set_id"] == sets["set_id"], "inner")
+    members = mem.join(sets, mem["mem_set_id"] == sets["set_id"], "left_semi")
     return cat.join(members, cat["cat_id"] == members["mem_cat_id"], "inner").select(
         "cat_id", "cat_code"
     )

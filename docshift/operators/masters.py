@@ -31,6 +31,13 @@ class Masters:
     def target(self, kind: str) -> DataFrame:
         return self.kind(TARGET, kind)
 
+    def legacy_version(self, kind: str, *fields: str) -> DataFrame:
+        """One row per ``ref_id`` of a legacy master, from its newest version
+        (the highest row id), so that a lookup never repeats a row."""
+        newest = F.max(F.struct("row_id", *fields)).alias("version")
+        return self.legacy(kind).groupBy("ref_id").agg(newest).select(
+            "ref_id", *[F.col(f"version.{f}").alias(f) for f in fields])
+
     def counts(self) -> dict[tuple[str, str], int]:
         if self._counts is None:
             rows = self.ref_codes.groupBy("system", "kind").count().collect()

@@ -276,11 +276,18 @@ OUTCOME_NAMES = {OK: "ok", WARNING: "warning", ERROR: "error"}
 
 def convert(e: Env, mode: str, ranges: list[tuple[int | None, int | None]] | None = None,
             out_dir: str | None = None, finished_batches=None,
-            run_id: int | None = None) -> tuple[int, list[StageResult]]:
+            run_id: int | None = None) -> tuple[int, list[StageResult], str | None]:
     """Run the stage named by ``mode`` over each scope range in turn, each
-    reading the staging the previous range wrote. Returns the run outcome:
-    0 ok, 1 warning (rows failed, or no inventory organization), 2 error."""
+    reading the staging the previous range wrote. Returns the run outcome
+    (0 ok, 1 warning: rows failed, or no inventory organization, 2 error), the
+    finished stages and the message of a failure.
+
+    PROCESS loads rows for the importer and leaves them interfaced. Only the
+    batches that ``finished_batches`` names are reconciled, since nothing else
+    tells that the importer has run."""
     mode = mode.upper()
+    if mode not in (au.EXTRACT, au.REEXTRACT, au.VALIDATE, au.PROCESS):
+        raise ValueError(f"unknown mode {mode!r}")
     ranges = ranges or [(None, None)]
     results: list[StageResult] = []
     outcome = OK
@@ -295,40 +302,52 @@ def convert(e: Env, mode: str, ranges: list[tuple[int | None, int | None]] | Non
             elif mode == au.REEXTRACT:
                 r = run_reextract(current, lo, hi, sub, rid)
             elif mode == au.VALIDATE:
-                r = run_validate(current, lo, hi, sub, rid)
-            elif mode == au.PROCESS:
-                loaded = run_load_stage(current, lo, hi, sub, rid)
-                current = current.with_tables(stg_lines=loaded.lines, stg_headers=loaded.headers)
-                r = run_reconcile_stage(current, finished_batches,
-                                        f"{sub}/reconcile" if sub else None, rid)
+                r = run_validate(_with_next_ids(current), lo, hi, sub, rid)
             else:
-                raise ValueError(f"unknown mode {mode!r}")
+                r = run_load_stage(current, lo, hi, sub, rid)
+                if finished_batches:
+                    current = current.with_tables(stg_lines=r.lines, stg_headers=r.headers)
+                    r = run_reconcile_stage(current, finished_batches,
+                                            f"{sub}/reconcile" if sub else None, rid)
             results.append(r)
             current = current.with_tables(stg_lines=r.lines, stg_headers=r.headers)
-    except ValueError:
-        raise
-    except Exception:
-        return ERROR, results
+    except Exception as failure:
+        return ERROR, results, f"{type(failure).__name__}: {failure}"
     failed = any(
         row["count"] for r in results
         for row in r.audit.filter(F.col("metric").contains("failed")).collect()
     )
     if failed or e.ctx.warning:
         outcome = WARNING
-    return outcome, results
+    return outcome, results, None
+
+
+def _with_next_ids(e: Env) -> Env:
+    """The run continues after the highest interface ids in staging and in the
+    interface tables, so that no id is ever handed out twice."""
+    def highest(table: str, column: str) -> int:
+        return e[table].agg(F.max(column)).first()[0] or 0
+
+    cfg = e.cfg.replace(
+        header_start=1 + max(highest("stg_headers", "header_interface_id"), highest("target_rcv", "header_interface_id")),
+        line_start=1 + max(highest("stg_lines", "interface_transaction_id"), highest("target_rcv", "interface_id")))
+    return Env(e.tables, e.masters, cfg, e._ctx)
 
 
 def convert_receipts(spark: SparkSession, base: str, mode: str = "VALIDATE",
                      ranges: list[tuple[int | None, int | None]] | None = None,
                      out_dir: str | None = None, cfg: RunConfig | None = None) -> DataFrame:
-    """Run one stage by mode and return its audit rows with the outcome."""
-    outcome, results = convert(env(spark, base, cfg), mode, ranges, out_dir)
+    """Run one stage by mode and return its audit rows with the outcome. A run
+    that fails adds a row with the outcome ``error`` and the failure's message."""
+    outcome, results, message = convert(env(spark, base, cfg), mode, ranges, out_dir)
     label = F.lit(OUTCOME_NAMES[outcome])
-    if not results:
-        return spark.createDataFrame([], "run_id bigint, run_mode string, entity string, "
-                                         "metric string, count bigint, outcome string")
     out = None
+    if message is not None:
+        out = spark.range(1).select(
+            F.lit(None).cast("bigint").alias("run_id"), F.lit(mode.upper()).alias("run_mode"),
+            F.lit("run").alias("entity"), F.lit(message).alias("metric"), F.lit(1).cast("bigint").alias("count"),
+            label.alias("outcome"))
     for r in results:
         part = r.audit.withColumn("outcome", label)
-        out = part if out is None else out.unionByName(part)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out

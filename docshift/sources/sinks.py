@@ -9,7 +9,6 @@ recomputes from the immutable inputs.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session; only when nothing is configured (a local test
-    session) a private folder is created and registered.
+    Read from the session. When none is configured the warehouse serves, as
+    the driver and all executors reach it too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docshift-checkpoints-"))
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
 

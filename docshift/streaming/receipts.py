@@ -32,12 +32,14 @@ from docshift.sources.staging import append_new
 
 
 def transaction_stream(spark: SparkSession, folder: str, pattern: str = "receipt_txns*.parquet",
-                       files_per_batch: int = 1) -> DataFrame:
-    """Receiving transactions landing in ``folder`` as Parquet files."""
+                       files_per_batch: int = 1000) -> DataFrame:
+    """Receiving transactions landing under ``folder``, in files or in folders
+    of files whose name fits ``pattern``. Many files make one micro-batch, so
+    the static tables are read once for all of them and a receipt that a later
+    file supersedes is not staged."""
     src = (spark.readStream.schema(SCHEMAS["receipt_txns"])
-           .option("pathGlobFilter", pattern)
            .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(folder))
+           .parquet(f"{folder.rstrip('/')}/{pattern}"))
     return blanks_to_null(src)
 
 

@@ -130,6 +130,6 @@ def test_stream_appends_what_the_incremental_extract_appends(spark, base, tmp_pa
 
 
 def test_convert_reports_an_outcome(spark, base, tmp_path):
-    outcome, results = stages.convert(env(spark, base), "validate", out_dir=str(tmp_path / "m"))
+    outcome, results, message = stages.convert(env(spark, base), "validate", out_dir=str(tmp_path / "m"))
     assert outcome in (stages.OK, stages.WARNING)
     assert len(results) == 1 and results[0].audit.count() == 4
