@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,15 @@ from docshift.llm.lookup import sized
 from docshift.llm.text import portions, shingle_hashes, word_hashes
 from docshift.sources.sinks import materialize
 
-COORDINATES = 32
-# Sets that overlap by 0.8 collide in 25.6 of 32 coordinates, with a deviation of
-# 2.3: fewer than 16 collisions happen once in some ten thousand such pairs.
-COLLISIONS = 16
+COORDINATES = 128
+# Sets that overlap by 0.8 collide in 102.4 of 128 coordinates, with a deviation of
+# 4.5: fewer than 86 collisions happen about once in five thousand such pairs. The
+# closer this limit is to 102, the fewer texts meet that only share a long passage.
+COLLISIONS = 86
+# A first look at 32 coordinates spares most texts the postings of all 128. Of the
+# 25.6 collisions expected there, fewer than 16 happen once in some ten thousand pairs.
+FIRST_COORDINATES, FIRST_COLLISIONS = 32, 16
+MARK_BITS = 4  # of each coordinate's value, by which two sets are compared
 HUB_ROUNDS = 2
 HASH_BYTES = 5  # of a shingle in a stored set; enough within a pair of documents
 
@@ -44,22 +50,41 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             hashes, starts = shingle_hashes(*word_hashes(batch.column("text")), shingle_words)
-            size, names, signatures, contents = [], [], [], []
+            size, names, contents = [], [], []
             for a, b in zip(starts[:-1], starts[1:]):
                 s = np.unique(hashes[a:b])
                 size.append(len(s))
                 names.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                low = [int((s * f + t).min() >> np.uint64(33)) for f, t in zip(FACTORS, TERMS)] if len(s) else []
-                signatures.append(low)
                 cut = (s >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
                 contents.append(cut.tobytes())
+            signatures, marks = _signatures(hashes, starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(names, pa.binary()),
-                 pa.array(signatures, pa.list_(pa.int32())), pa.array(contents, pa.binary())],
-                ["doc_id", "n_shingles", "name", "signature", "content"])
+                 signatures, marks, pa.array(contents, pa.binary())],
+                ["doc_id", "n_shingles", "name", "signature", "marks", "content"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, name binary, signature array<int>, content binary")
+        sketched, "doc_id long, n_shingles long, name binary, signature array<int>, marks array<long>, content binary")
+
+
+def _signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per text its least hash under each coordinate, and marks to compare them by.
+
+    The marks hold the lowest bits of all values, one bit of 64 coordinates in each
+    number. A text without shingles has neither.
+    """
+    full = np.diff(starts) > 0
+    values = np.zeros((int(full.sum()), COORDINATES), np.int32)
+    if len(values):
+        for i, (factor, term) in enumerate(zip(FACTORS, TERMS)):
+            values[:, i] = np.minimum.reduceat(hashes * factor + term, starts[:-1][full]) >> np.uint64(33)
+    bits = [np.packbits(values >> bit & 1, axis=1).view(np.int64) for bit in range(MARK_BITS)]
+
+    def lists(rows: np.ndarray) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(full)]) * rows.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel()))
+
+    return lists(values), lists(np.concatenate(bits, axis=1))
 
 
 def _members(content: bytes) -> np.ndarray:
@@ -85,25 +110,43 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "a", "b", "content_a", "content_b", "n_a", "n_b").mapInArrow(compared, "a long, b long")
 
 
-def _collisions(x: str, y: str) -> Column:
-    same = [(F.col(x)[i] == F.col(y)[i]).cast("int") for i in range(COORDINATES)]
-    return sum(same[1:], same[0])
+def _collide(x: str, y: str) -> Column:
+    """Whether two columns of marks agree in enough coordinates.
+
+    Different values may have equal marks, so this passes all pairs with enough
+    collisions and a few more.
+    """
+    numbers = COORDINATES // 64
+    differ = []
+    for i in range(numbers):
+        either = [F.col(x)[i + numbers * bit].bitwiseXOR(F.col(y)[i + numbers * bit]) for bit in range(MARK_BITS)]
+        differ.append(F.bit_count(reduce(Column.bitwiseOR, either)))
+    return reduce(Column.__add__, differ) <= COORDINATES - COLLISIONS
+
+
+def _shared_values(nodes: DataFrame, coordinates: int) -> DataFrame:
+    """(node, list, n): the coordinate values of each node that n > 1 nodes have."""
+    values = nodes.select("node", F.posexplode(F.slice("signature", 1, coordinates)).alias("at", "value")).select(
+        "node", F.xxhash64("at", "value").alias("list"))
+    return values.join(values.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1"), "list")
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """(node, lists): the lists under which each node is posted.
+    """(node, marks, lists): the lists under which each node is posted.
 
     Two nodes with enough collisions share a list even if each is only posted
     under its rarest coordinate values, all but COLLISIONS - 1 of them. Values
     that no other node has come first and need no list. So most texts without a
-    copy are not posted at all, and lists of common shingles stay short.
+    copy are not posted at all, nor are texts that share less than a long passage,
+    and lists of common shingles stay short.
     """
-    values = nodes.select("node", F.posexplode("signature").alias("at", "value")).select(
-        "node", F.xxhash64("at", "value").alias("list"))
-    shared = values.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
-    ranked = values.join(shared, "list").groupBy("node").agg(
+    hopeful = materialize(_shared_values(nodes, FIRST_COORDINATES).groupBy("node").count()
+                          .filter(F.col("count") >= FIRST_COLLISIONS).select("node"), "hopeful-nodes")
+    nodes = materialize(nodes.join(hopeful, "node"), "hopeful-signatures")
+    ranked = _shared_values(nodes, COORDINATES).groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("n", "list"))).alias("ranked")).filter(F.size("ranked") >= COLLISIONS)
-    return ranked.select("node", F.slice("ranked.list", F.lit(1), F.size("ranked") - COLLISIONS + 1).alias("lists"))
+    lists = ranked.select("node", F.slice("ranked.list", F.lit(1), F.size("ranked") - COLLISIONS + 1).alias("lists"))
+    return nodes.select("node", "marks").join(lists, "node")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -119,9 +162,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = materialize(sketch(docs, shingle_words), "shingle-sets")
     real = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     names = real.groupBy("name").agg(F.min("doc_id").alias("node"))
-    nodes = (real.select("name", "doc_id", "signature").join(names, "name").filter("doc_id = node")
-             .dropDuplicates(["node"]).select("node", "signature"))
-    signatures = materialize(nodes.join(_postings(nodes), "node"), "signatures")
+    nodes = (real.select("name", "doc_id", "signature", "marks").join(names, "name").filter("doc_id = node")
+             .dropDuplicates(["node"]).select("node", "signature", "marks"))
+    signatures = materialize(_postings(nodes), "signatures")
     posted = signatures.select("node", F.explode("lists").alias("list"))
     common = posted.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
     posted = materialize(posted.join(common.select("list"), "list"), "postings")
@@ -140,10 +183,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if turn < HUB_ROUNDS:
             pairs = (placed.join(lists, "list").filter("component <> hub_component")
                      .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-            pairs = (pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a").join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
-                     .filter(_collisions("sa", "sb") >= COLLISIONS).select("a", "b"))
+            pairs = (pairs.join(signatures.select(F.col("node").alias("a"), F.col("marks").alias("ma")), "a")
+                     .join(signatures.select(F.col("node").alias("b"), F.col("marks").alias("mb")), "b")
+                     .filter(_collide("ma", "mb")).select("a", "b"))
         else:
-            pairs = _open_pairs(placed, lists, signatures)
+            apart = materialize(placed.join(lists.select("list"), "list").select("node", "component").distinct(), "apart")
+            pairs = _open_pairs(apart, sets, signatures, percent)
         pairs = materialize(pairs, "candidates")
         if pairs.isEmpty():
             continue
@@ -164,26 +209,60 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _open_pairs(placed: DataFrame, lists: DataFrame, signatures: DataFrame) -> DataFrame:
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, n_shingles, list, reach): the rarest shingles of each node.
+
+    ``reach`` counts the shingle itself and all commoner ones of the node. If it is
+    the rarest that two sets share, they share no more than the smaller reach. Rows
+    too short for any overlap of ``percent`` are left out. Shingles that no other
+    node has are the rarest and need no row.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "content", 1 << 20):
+            members = [_members(x) for x in batch.column("content").to_pylist()]
+            rows = np.repeat(np.arange(len(members)), [len(x) for x in members])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(rows)), batch.column("n_shingles").take(pa.array(rows)),
+                 pa.array(np.concatenate(members).view(np.int64))], ["node", "n_shingles", "list"])
+
+    whole = sets.join(sized(nodes.select("node")), "node", "left_semi").dropDuplicates(["node"])
+    shingles = whole.select("node", "n_shingles", "content").mapInArrow(listed, "node long, n_shingles long, list long")
+    shared = shingles.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
+    ranked = shingles.join(shared, "list").groupBy("node", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("n", "list"))).alias("ranked"))
+    return (ranked.select("node", "n_shingles", F.size("ranked").alias("shared"), F.posexplode("ranked.list").alias("at", "list"))
+            .select("node", "n_shingles", "list", (F.col("shared") - F.col("at")).alias("reach"))
+            .filter(100 * F.col("reach") >= percent * F.col("n_shingles")))
+
+
+def _open_pairs(apart: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """All colliding pairs of sets that are still in different components.
 
-    In each list, members outside its most common component meet all others. A
-    pair comes from one of the lists that both share, so it is made only once.
+    Here remain texts that share a long passage, or a common origin, but too little
+    else. Nearly all of them collide with each other, so the rarest shingle that two
+    sets share must also leave room for the overlap asked for. In each list, members
+    outside its most common component meet all others.
     """
-    members = placed.join(lists.select("list"), "list")
-    sizes = members.groupBy("list", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("list").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    side = {x: signatures.select("node", F.col("signature").alias(f"s{x}"), F.col("lists").alias(f"l{x}"))
-            for x in "xy"}
-    minor = members.join(main, "list").filter("component <> main").join(side["x"], "node").select(
-        "list", "main", F.col("node").alias("x"), F.col("component").alias("cx"), "sx", "lx")
-    others = members.join(side["y"], "node").select(
-        "list", F.col("node").alias("y"), F.col("component").alias("cy"), "sy", "ly")
-    meet = ((F.col("cx") != F.col("cy")) & ((F.col("cy") == F.col("main")) | (F.col("x") < F.col("y")))
-            & (_collisions("sx", "sy") >= COLLISIONS)
-            & (F.array_min(F.array_intersect("lx", "ly")) == minor["list"]))
-    return (minor.join(others, (minor["list"] == others["list"]) & meet)
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    # The smaller set of a pair needs a shingle that leaves room for one of its size.
+    leading = (100 + percent) * F.col("reach") >= 2 * percent * F.col("n_shingles")
+    posted = materialize(_rare_shingles(apart, sets, percent).withColumn("leading", leading).join(apart, "node"), "rare-shingles")
+    sizes = posted.groupBy("list", "component").agg(F.count("*").alias("n"), F.max("leading").alias("leading"))
+    main = sizes.groupBy("list").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                     F.count("*").alias("n"), F.max("leading").alias("led")).filter("n > 1 AND led")
+    members = (posted.join(main.select("list", "main"), "list")
+               .join(signatures.select("node", "marks"), "node"))
+    small = members.filter("leading").select(
+        "list", "main", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n_shingles").alias("na"),
+        F.col("marks").alias("ma"), F.col("reach").alias("ra"))
+    large = members.select(
+        "list", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"),
+        F.col("marks").alias("mb"), F.col("reach").alias("rb"), (F.col("component") == F.col("main")).alias("b_main"))
+    meet = ((F.col("ca") != F.col("cb")) & (F.struct("na", "a") < F.struct("nb", "b"))
+            & ((100 + percent) * F.least("ra", "rb") >= percent * (F.col("na") + F.col("nb"))) & _collide("ma", "mb"))
+    found = [x.join(y, (x["list"] == y["list"]) & meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             for x, y in [(small.filter("ca <> main"), large), (small.filter("ca = main"), large.filter("NOT b_main"))]]
+    return found[0].union(found[1]).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
