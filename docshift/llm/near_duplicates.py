@@ -48,7 +48,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document the size, name, signature and content of its shingle set."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", 1 << 20):
             hashes, starts = shingle_hashes(*word_hashes(batch.column("text")), shingle_words)
             size, names, contents = [], [], []
             for a, b in zip(starts[:-1], starts[1:]):

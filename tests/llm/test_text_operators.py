@@ -75,6 +75,30 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert sorted(r.doc_id for r in stay.collect() if r.doc_id is not None) == sorted(set(group.values()))
 
 
+def test_altered_copies_that_overlap_just_enough(spark):
+    """Many copies of one text, altered in their own ways: few pairs reach 0.8."""
+    rng = random.Random(8)
+    base, texts = random_text(rng, 150, 3000).split(), []
+    for _ in range(150):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randrange(5, 14)):
+            copy[at] = f"new{rng.randrange(99)}"
+        texts.append(" ".join(copy[:rng.randrange(135, 151)]))
+    sets = [shingles(t, 2) for t in texts]
+    group = list(range(len(sets)))
+    linked = 0
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                linked += 1
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 0 < linked < 150 * 149 / 4
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows, 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_common_lines_equal_counting(docs, rows, empty):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     count = Counter(k for r in rows for k in {key(x) for x in (r[1] or "").split("\n")})
