@@ -173,8 +173,9 @@ def run_load_stage(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=
     status_cols = ("accepted", "reject_reason", "process_status")
     write_parquet(run.header_rows.filter(accepted).drop(*status_cols),
                   f"{out_dir}/rcv_headers_interface")
-    write_parquet(run.line_rows.filter(accepted).drop(*status_cols),
-                  f"{out_dir}/rcv_transactions_interface", partition_by=["group_id"])
+    # By range, so that each import batch is a few files, whatever its size.
+    loaded = run.line_rows.filter(accepted).drop(*status_cols).repartitionByRange("group_id", "header_interface_id")
+    write_parquet(loaded, f"{out_dir}/rcv_transactions_interface", partition_by=["group_id"])
     result = load_result(run)
     return _finish(e, out_dir, run.lines, run.headers, au.PROCESS, run_id, lambda ln, h: result)
 

@@ -77,8 +77,15 @@ def test_load_accepts_plus_rejects_equal_input(spark, base, tmp_path):
     assert len(result) == picked
     assert all(r.process_status in ("interfaced", "load_error") for r in result)
     assert all((r.process_status == "load_error") == (r.reject_reason is not None) for r in result)
-    written = spark.read.parquet(str(tmp_path / "l" / "rcv_transactions_interface")).count()
-    assert written == sum(1 for r in result if r.entity == "line" and r.process_status == "interfaced")
+    written = spark.read.parquet(str(tmp_path / "l" / "rcv_transactions_interface"))
+    assert written.count() == sum(1 for r in result if r.entity == "line" and r.process_status == "interfaced")
+    # The importer also needs what validation resolved for each line.
+    resolved = {"vendor_site_id": "txn_vendor_site_id_r12", "category_id": "category_id_r12",
+                "reason_id": "reason_id_r12", "org_id": "org_id_r12", "created_by": "user_id_r12"}
+    staged = e["stg_lines"].filter(F.upper("process_status") == "VALIDATED")
+    assert _rows(written, "interface_transaction_id", *resolved) <= _rows(
+        staged, "interface_transaction_id", *resolved.values())
+    assert written.filter("last_update_date IS NULL OR expected_receipt_date IS NULL").isEmpty()
 
 
 def test_incremental_extract_rerun_appends_nothing(spark, base, tmp_path):
