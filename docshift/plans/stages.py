@@ -255,6 +255,17 @@ def staging_refresh(spark: SparkSession, base: str, scope_from: int | None = Non
                             "process_stage")
 
 
+def load_with_rejects(spark: SparkSession, base: str, scope_from: int | None = None,
+                      scope_to: int | None = None, out_dir: str | None = None,
+                      cfg: RunConfig | None = None) -> DataFrame:
+    """Constraint check of every interface row: accepted rows are written as
+    ``interfaced``, rejected rows become ``load_error`` with the reason. Both
+    interface tables and the staging statuses are written to ``out_dir``."""
+    result = run_load_stage(env(spark, base, cfg), scope_from, scope_to, out_dir).result
+    return result.select("entity", "interface_id", F.col("reject_reason").isNull().alias("accepted"),
+                         "process_status", "reject_reason")
+
+
 def staging_append_new(spark: SparkSession, base: str, scope_from: int | None = None,
                        scope_to: int | None = None) -> DataFrame:
     """Line staging after appending the not-yet-staged extracted lines,

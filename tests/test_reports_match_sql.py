@@ -76,7 +76,7 @@ PAIRS = [
     (loading.interface_headers, vs.HEADER_INTERFACE_ROWS),
     (loading.interface_lines, vs.LINE_INTERFACE_ROWS),
     (loading.assign_import_batches, vs.IMPORT_BATCHES),
-    (loading.load_with_rejects, vs.INTERFACE_ROWS_CHECKED),
+    (stages.load_with_rejects, vs.INTERFACE_ROWS_CHECKED),
     (stages.load_interface, vs.INTERFACE_LOAD_RESULT),
     (reconciliation.header_import_errors, vs.HEADER_IMPORT_FAILURES),
     (reconciliation.line_import_errors, vs.LINE_IMPORT_FAILURES),

@@ -88,6 +88,14 @@ def test_load_accepts_plus_rejects_equal_input(spark, base, tmp_path):
     assert written.filter("last_update_date IS NULL OR expected_receipt_date IS NULL").isEmpty()
 
 
+def test_checked_rows_are_written_without_rejects(spark, base, tmp_path):
+    checked = stages.load_with_rejects(spark, base, out_dir=str(tmp_path / "w"))
+    for entity, table, key in [("header", "rcv_headers_interface", "header_interface_id"),
+                               ("line", "rcv_transactions_interface", "interface_transaction_id")]:
+        written = spark.read.parquet(str(tmp_path / "w" / table))
+        assert _rows(written, key) == _rows(checked.filter(F.col("accepted") & (F.col("entity") == entity)), "interface_id")
+
+
 def test_incremental_extract_rerun_appends_nothing(spark, base, tmp_path):
     e = env(spark, base)
     first = stages.run_extract_incremental(e, out_dir=str(tmp_path / "a"), run_id=1)
