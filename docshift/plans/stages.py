@@ -267,12 +267,12 @@ def load_with_rejects(spark: SparkSession, base: str, scope_from: int | None = N
 
 
 def staging_append_new(spark: SparkSession, base: str, scope_from: int | None = None,
-                       scope_to: int | None = None) -> DataFrame:
-    """Line staging after appending the not-yet-staged extracted lines,
-    each row tagged ``staged`` or ``new``."""
+                       scope_to: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Append the extracted lines and headers that are not yet staged and
+    return line staging afterwards, each row tagged ``staged`` or ``new``.
+    Both staging tables are written to ``out_dir``."""
     e = env(spark, base)
-    lines, _ = _extracted(e, scope_from, scope_to)
-    new_lines = append_new(e["stg_lines"], lines, "transaction_id")
+    new_lines = run_extract_incremental(e, scope_from, scope_to, out_dir).result
     cols = ["transaction_id", "shipment_header_id", "process_status"]
     return e["stg_lines"].select(*cols, F.lit("staged").alias("source")).unionByName(
         new_lines.select(*cols, F.lit("new").alias("source")))

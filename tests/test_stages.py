@@ -96,6 +96,13 @@ def test_checked_rows_are_written_without_rejects(spark, base, tmp_path):
         assert _rows(written, key) == _rows(checked.filter(F.col("accepted") & (F.col("entity") == entity)), "interface_id")
 
 
+def test_appended_rows_are_written(spark, base, tmp_path):
+    after = stages.staging_append_new(spark, base, out_dir=str(tmp_path / "n"))
+    written = spark.read.parquet(str(tmp_path / "n" / "stg_lines"))
+    assert _rows(written, "transaction_id", "process_status") == _rows(after, "transaction_id", "process_status")
+    assert not after.filter("source = 'new'").isEmpty()
+
+
 def test_incremental_extract_rerun_appends_nothing(spark, base, tmp_path):
     e = env(spark, base)
     first = stages.run_extract_incremental(e, out_dir=str(tmp_path / "a"), run_id=1)
