@@ -4,6 +4,11 @@ Two n-gram models share one vocabulary and one way of smoothing: the target mode
 counts the documents one would like more of, the background model counts all. The
 difference of a document's losses per token is its score; the lower, the closer it
 is to the target.
+
+The loss of a text is a sum of terms: one for each word, one for each word that
+another follows, and one for each pair of neighbours. The terms are a written table
+that grows with the corpus. The most frequent ones are also held in memory by every
+task; the others are joined to the words and pairs of the documents.
 """
 
 from __future__ import annotations
@@ -16,106 +21,162 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.lookup import sized
-from docshift.llm.text import portions, word_hashes
+from docshift.llm.text import MIX, mixed, portions, word_hashes
 from docshift.sources.sinks import materialize
 
-# Shares of all tokens. They bound the model at any size of the corpus: at most
-# 200,000 words and 2,000,000 pairs can have such shares.
-WORD_SHARE = 1 / 200_000
-PAIR_SHARE = 1 / 2_000_000
-OTHER = 0  # the number of all words outside the vocabulary
+LEAST = 2  # occurrences of a word or pair that count, at any size of the corpus
 PAIR_WEIGHT = 0.6  # of the pair's probability; the rest is the word's own
+NUMBERED = 200_000  # frequent words that go by short numbers, which shuffle as fewer bytes
+HELD = 2_000_000  # frequent terms that every task holds; the others are joined
+SIEVE_BITS = 28  # of a term's key, in a sieve of 32 MB at any size of the corpus
+NONE = 0  # in place of a word: the start of a text, or no second word in a term
 
 
-def _grouped(keys: np.ndarray, target: np.ndarray) -> list[pa.Array]:
+def _grouped(target: np.ndarray, *keys: np.ndarray) -> list[pa.Array]:
     """Distinct keys with how often they occur, in all and in target rows."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    return [pa.array(distinct), pa.array(np.bincount(which, minlength=len(distinct))),
-            pa.array(np.bincount(which, weights=target, minlength=len(distinct)).astype(np.int64))]
+    _, first, which = np.unique(_term_keys(*keys) if len(keys) > 1 else keys[0], return_index=True,
+                                return_inverse=True)
+    return [*(pa.array(k[first]) for k in keys), pa.array(np.bincount(which, minlength=len(first))),
+            pa.array(np.bincount(which, weights=target, minlength=len(first)).astype(np.int64))]
+
+
+def _term_keys(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """One 64-bit key for a pair of words, either of which may be NONE."""
+    return mixed(mixed(before.view(np.uint64) + np.uint64(1)) * MIX + own.view(np.uint64)).view(np.int64)
+
+
+def _places(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where keys are in a sorted array, or -1."""
+    if not len(among):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    return np.where(among[at] == keys, at, -1)
 
 
-def _numbers(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Numbers of words in the sorted vocabulary, from 1."""
-    at = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
-    return np.where(vocabulary[at] == words, at + 1, OTHER) if len(vocabulary) else np.zeros(len(words), np.int64)
+def _numbers(words: np.ndarray, numbered: np.ndarray) -> np.ndarray:
+    """Short numbers from 1 for the numbered words; the others keep their hashes."""
+    at = _places(words, numbered)
+    return np.where(at >= 0, at + 1, words)
 
 
-def _pairs(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word the number of the word before it (OTHER at the start), its
-    own, and the document it is in."""
+def _neighbours(column: pa.Array, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the word before it (NONE at the start), itself, and the
+    document it is in."""
     words, starts = word_hashes(column)
-    own = _numbers(words.view(np.int64), vocabulary)
-    before = np.concatenate([[OTHER], own[:-1]])[:len(own)]
+    own = _numbers(words.view(np.int64), numbered)
+    before = np.concatenate([[NONE], own[:-1]])[:len(own)]
     size = np.diff(starts)
-    before[starts[:-1][size > 0]] = OTHER
+    before[starts[:-1][size > 0]] = NONE
     return before, own, np.repeat(np.arange(len(size)), size)
 
 
-class Model:
-    """Smoothed losses of word pairs under both collections."""
-
-    def __init__(self, vocabulary: np.ndarray, pairs: pa.Table, words: pa.Table):
-        self.vocabulary = vocabulary
-        order = np.argsort(pairs.column("key").to_numpy())
-        self.keys = pairs.column("key").to_numpy()[order]
-        self.pair_counts = [pairs.column(c).to_numpy()[order] for c in ("n", "n_target")]
-        self.word_counts = []
-        for c in ("n", "n_target"):
-            count = np.zeros(len(vocabulary) + 1)
-            count[words.column("word").to_numpy()] = words.column(c).to_numpy()
-            self.word_counts.append(count)
-
-    def losses(self, before: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-        """-log p(word | word before) in the background and the target model."""
-        key = before * (len(self.vocabulary) + 1) + own
-        at = np.minimum(np.searchsorted(self.keys, key), max(len(self.keys) - 1, 0))
-        known = self.keys[at] == key if len(self.keys) else np.zeros(len(key), bool)
-        out = []
-        for pairs, words in zip(self.pair_counts, self.word_counts):
-            alone = (words[own] + 1) / (words.sum() + len(words))
-            after = words[before]
-            seen = np.where(known & (after > 0), pairs[at] if len(pairs) else 0, 0) / np.maximum(after, 1)
-            weight = np.where(after > 0, PAIR_WEIGHT, 0)
-            out.append(-np.log(np.minimum(weight * seen + (1 - weight) * alone, 1)))
-        return out
-
-
-def fit_models(docs: DataFrame, target: DataFrame) -> Model:
-    """Count words and pairs of neighbours in all documents.
-
-    ``target`` names the documents of the target collection by doc_id. Counts are
-    summed per batch before they are shuffled, so frequent words are no burden.
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``n``, at most ``most``; rows of equal ``n`` are all in or all out."""
+    levels = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, rows = None, 0
+    for level in levels:
+        rows += level["count"]
+        if rows > most:
+            break
+        least = level["n"]
+    return counts.filter(F.col("n") >= least) if least is not None else counts.limit(0)
+
+
+def fit_terms(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, np.ndarray, list[float]]:
+    """The terms of both models, the numbered words, and the losses of a rare word.
+
+    ``target`` names the documents of the target collection by doc_id. A term has
+    its key, how often it occurs (``n``), and what it adds to the ``background``
+    and ``target`` losses over those of a rare word at the start of a text. Counts
+    are summed per batch before they are shuffled, so frequent words are no burden.
     """
+    wanted = materialize(target.select("doc_id", F.lit(1).alias("wanted")).filter("doc_id IS NOT NULL")
+                         .distinct(), "target-ids")
+    marked = docs.select("doc_id", "text").join(sized(wanted), "doc_id", "left").select("text", "wanted")
+
+    def chosen(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column("wanted").is_valid().to_numpy(zero_copy_only=False)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            found, _ = word_hashes(batch.column("text"))
+            found, starts = word_hashes(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                _grouped(found.view(np.int64), np.zeros(len(found)))[:2], ["word", "n"])
-
-    counts = materialize(docs.select("text").mapInArrow(words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    vocabulary = np.sort(counts.filter(F.col("n") >= max(total * WORD_SHARE, 2)).select("word")
-                         .toArrow().column("word").to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    wanted = materialize(target.select("doc_id", F.lit(1).alias("wanted")).filter("doc_id IS NOT NULL")
-                         .distinct(), "target-ids")
-    marked = docs.select("doc_id", "text").join(sized(wanted), "doc_id", "left").select("text", "wanted")
-    width = len(vocabulary) + 1
+                _grouped(np.repeat(chosen(batch), np.diff(starts)), found.view(np.int64)), ["word", "n", "n_target"])
+
+    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
+    counts = materialize(marked.mapInArrow(words, "word long, n long, n_target long").groupBy("word").agg(*sums),
+                         "word-counts")
+    common = F.col("n") >= LEAST
+    total = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.col("n"), F.col("n_target"), common.cast("long"), F.when(common, 0).otherwise(F.col("n")),
+        F.when(common, 0).otherwise(F.col("n_target"))))).first()
+    size = [total[0] + total[2] + 1, total[1] + total[2] + 1]  # each word and the rare ones together count one more
+    rare = [-float(np.log((total[3 + i] + 1) / size[i])) for i in (0, 1)]
+    numbered = np.sort(_most_frequent(counts.filter(common), NUMBERED).select("word").toArrow()
+                       .column("word").to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(numbered)
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = _numbers(batch.column("word").to_numpy(), shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(word), *batch.columns[1:]], batch.schema.names)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            before, own, doc = _pairs(batch.column("text"), shared.value)
-            chosen = batch.column("wanted").is_valid().to_numpy(zero_copy_only=False)[doc]
-            yield pa.RecordBatch.from_arrays(_grouped(before * width + own, chosen), ["key", "n", "n_target"])
+            before, own, doc = _neighbours(batch.column("text"), shared.value)
+            inner = before != NONE
+            yield pa.RecordBatch.from_arrays(_grouped(chosen(batch)[doc[inner]], before[inner], own[inner]),
+                                             ["before", "own", "n", "n_target"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _term_keys(batch.column("before").to_numpy(), batch.column("own").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns[2:]], ["key", *batch.schema.names[2:]])
+
+    known = materialize(counts.filter(common).mapInArrow(renamed, counts.schema), "known-words")
+    lookup = sized(known)
+    found = marked.mapInArrow(pairs, "before long, own long, n long, n_target long") \
+        .groupBy("before", "own").agg(*sums).filter(common)
+    for side in ("before", "own"):
+        found = found.join(lookup.select(F.col("word").alias(side), F.col("n").alias(f"{side}_n"),
+                                         F.col("n_target").alias(f"{side}_n_target")), side)
+
+    def gain(n: str, of: int) -> F.Column:
+        """What a pair takes off the loss of its second word alone."""
+        after = F.col(n) / F.greatest(F.col(f"before_{n}"), F.lit(1))
+        alone = (F.col(f"own_{n}") + 1) / F.lit(float(size[of]))
+        return -F.log1p(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * after / alone)
+
+    alone = [-F.log((F.col(n) + 1) / F.lit(float(size[i]))) - rare[i] for i, n in enumerate(("n", "n_target"))]
+    backing = [F.when(F.col(n) > 0, -float(np.log(1 - PAIR_WEIGHT))).otherwise(0.0) for n in ("n", "n_target")]
+    nothing = F.lit(NONE).cast("long")
+    parts = [(found, F.col("before"), F.col("own"), [gain("n", 0), gain("n_target", 1)]),
+             (known, nothing, F.col("word"), alone), (known, F.col("word"), nothing, backing)]
+    terms = None
+    for rows, before, own, (background, wanted_loss) in parts:
+        part = rows.select(before.alias("before"), own.alias("own"), "n",
+                           background.cast("float").alias("background"), wanted_loss.cast("float").alias("target"))
+        terms = part if terms is None else terms.unionByName(part)
+    return materialize(terms.mapInArrow(keyed, "key long, n long, background float, target float"),
+                       "model-terms"), numbered, rare
+
+
+def _sieve(terms: DataFrame) -> np.ndarray:
+    """A bit for the first SIEVE_BITS bits of a key, set if a term may have it.
+
+    Words and pairs whose bit is not set have no term and need not be joined.
+    """
+    place = F.shiftrightunsigned("key", 64 - SIEVE_BITS)
+    found = terms.groupBy(F.shiftright(place, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).toArrow()
+    sieve = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
+    sieve[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return sieve
+
 
-    found = materialize(marked.mapInArrow(pairs, "key long, n long, n_target long").groupBy("key").agg(
-        F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pair-counts")
-    frequent = found.filter(F.col("n") >= max(total * PAIR_SHARE, 2)).toArrow()
-    alone = found.groupBy((F.col("key") % width).alias("word")).agg(
-        F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-    return Model(vocabulary, frequent, alone)
+def _passes(keys: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
+    return (sieve[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -126,19 +187,55 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
     doc_id is scored but is never in the target; without any target document both
     models smooth to their vocabulary.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_models(docs, target))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms, numbered, rare = fit_terms(docs, target)
+    frequent = _most_frequent(terms, HELD).select("key", "background", "target").toArrow()
+    order = np.argsort(frequent.column("key").to_numpy())
+    all_held = len(order) == terms.count()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (numbered, _sieve(terms), *(frequent.column(c).to_numpy()[order] for c in ("key", "background", "target"))))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document with its sums over the held terms, and a row for
+        each other word or pair that may have a term. The former have a key only to be spread."""
+        numbered, sieve, held, *losses = shared.value
         for batch in portions(batches, "text"):
-            before, own, doc = _pairs(batch.column("text"), shared.value.vocabulary)
+            before, own, doc = _neighbours(batch.column("text"), numbered)
+            inner = before != NONE
+            nothing = np.full(len(own), NONE)
             n = np.bincount(doc, minlength=batch.num_rows)
-            background, wanted = (np.bincount(doc, weights=x, minlength=batch.num_rows) / np.maximum(n, 1)
-                                  for x in shared.value.losses(before, own))
-            none = n == 0
+            sums = [n * x for x in rare]
+            left = []
+            for in_doc, a, b in ((doc, nothing, own), (doc[inner], before[inner], nothing[inner]),
+                                 (doc[inner], before[inner], own[inner])):
+                keys = _term_keys(a, b)
+                known = _passes(keys, sieve)
+                in_doc, keys = in_doc[known], keys[known]
+                at = _places(keys, held)
+                here = at >= 0
+                for i, loss in enumerate(losses):
+                    sums[i] = sums[i] + np.bincount(in_doc[here], weights=loss[at[here]], minlength=batch.num_rows)
+                left.append((in_doc[~here], keys[~here]))
+            row = batch.column("row").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(wanted, mask=none), pa.array(background, mask=none),
-                 pa.array(wanted - background, mask=none)],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scored, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+                [batch.column("row"), pa.array(mixed(row.view(np.uint64)).view(np.int64)),
+                 pa.array(np.zeros(len(row), np.int64)), batch.column("doc_id"), pa.array(n), *map(pa.array, sums)],
+                names)
+            if not all_held:
+                in_doc, keys = (np.concatenate(x) for x in zip(*left))
+                empty = pa.nulls(len(keys), pa.int64())
+                zero = pa.nulls(len(keys), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[in_doc]), pa.array(keys), pa.array(np.ones(len(keys), np.int64)), empty, empty,
+                     zero, zero], names)
+
+    names = ["row", "key", "times", "doc_id", "n_tokens", "background_sum", "target_sum"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        summed, "row long, key long, times long, doc_id long, n_tokens long, background_sum double, target_sum double")
+    if not all_held:
+        rows = rows.join(terms.drop("n"), "key", "left").groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+            *(F.sum(F.coalesce(f"{c}_sum", F.lit(0.0)) + F.col("times") * F.coalesce(c, F.lit(0.0))).alias(f"{c}_sum")
+              for c in ("background", "target")))
+    per_token = [F.when(F.col("n_tokens") > 0, F.col(f"{c}_sum") / F.col("n_tokens")) for c in ("target", "background")]
+    return rows.select("doc_id", "n_tokens", per_token[0].alias("target_loss"), per_token[1].alias("background_loss"),
+                       (per_token[0] - per_token[1]).alias("difference"))

@@ -188,6 +188,26 @@ def test_texts_like_the_target_score_lower(spark, empty):
     assert domain_scores.score_domain(empty, docs).count() == 0
 
 
+def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
+    texts = [" ".join(f"{'near' if i % 2 else 'far'}{k}" for k in range(i % 5, i % 5 + 30)) for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, "filler " * 3_000_000)], "doc_id long, text string")
+    target = docs.filter("doc_id IN (1, 3, 5)")
+
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.target_loss, r.background_loss)
+                for r in domain_scores.score_domain(docs, target).collect()}
+
+    found = scores()
+    difference = {i: t - b for i, (_, t, b) in found.items()}
+    assert max(difference[i] for i in range(7, 20, 2)) < min(difference[i] for i in range(0, 20, 2)) - 1
+    for held, numbered in ((0, 0), (40, 7)):  # joined terms give the same scores as held ones
+        monkeypatch.setattr(domain_scores, "HELD", held)
+        monkeypatch.setattr(domain_scores, "NUMBERED", numbered)
+        joined = scores()
+        assert joined.keys() == found.keys()
+        assert all(joined[i] == pytest.approx(found[i]) for i in found)
+
+
 def test_listed_urls_and_rules(spark):
     pages = spark.createDataFrame(
         [(1, "http://www.Bad.com/x.html?q=1"), (2, "https://good.com/x"), (3, "http://a.bad.com/ok/1"),
