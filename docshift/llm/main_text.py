@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped, each block of a page becomes a line, and the lengths of text
-are summed over windows of a few lines. Where the sums surge the main text begins,
-where they dive to nothing it ends. Elements that by their name or class hold
+are summed over windows of a few lines. Where the sums rise from nothing a stretch of
+main text begins, where they dive to nothing it ends; all stretches are kept. Elements that by their name or class hold
 menus, notices, adverts or comments count as empty lines, and so does link text.
 """
 
@@ -19,8 +19,6 @@ from pyspark.sql.types import StructType
 from docshift.llm.text import portions
 
 WINDOW = 3  # lines
-SURGE = 80  # characters in a window, outside links
-SHARE = 0.2  # of the largest stretch of text that another one needs to count
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)", re.S)
@@ -110,29 +108,20 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """The text between the surges and dives, one line per block.
+    """The text of all stretches, one line per block.
 
-    If a page marks its article, all text outside counts as empty, so every
-    stretch inside is kept however short. Otherwise a stretch needs a window of
-    text outside links, and a fifth of the longest stretch.
+    If articles hold most of the page's text outside links, all text outside them
+    counts as empty and all inside is kept, links too. Otherwise a stretch needs
+    text outside links, however little.
     """
     lines = page_lines(html or "")
-    marked = any(text and inside for text, _, inside in lines)
-    length = [(len(text) if inside else 0) if marked else own for text, own, inside in lines]
-    sums = [sum(length[i:i + WINDOW]) for i in range(len(length))]
-    stretches, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i
-        elif not total and start is not None:
-            if marked or max(sums[start:i]) >= SURGE:
-                stretches.append((sum(length[start:i]), start, i))
-            start = None
-    if not stretches and not marked:  # a page of little text: all of it outside links
-        return "\n".join(text for text, own, _ in lines if own)
-    least = 0 if marked else SHARE * max(total for total, _, _ in stretches)
-    return "\n".join(text for total, a, b in stretches if total >= least
-                     for text, _, inside in lines[a:b] if text and (inside or not marked))
+    inside = sum(own for _, own, in_article in lines if in_article)
+    total = sum(own for _, own, _ in lines)
+    marked = 2 * inside > total or not total
+    length = [(len(text) if in_article else 0) if marked else own for text, own, in_article in lines]
+    near = [any(length[i:i + WINDOW]) for i in range(len(length))]
+    return "\n".join(text for (text, _, in_article), kept in zip(lines, near)
+                     if kept and text and (in_article or not marked))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -229,3 +229,12 @@ def test_main_text_without_its_surroundings(spark):
     assert main_text(None) == main_text("<script>x</script>") == ""
     pages = spark.createDataFrame([(1, None, "a"), (2, "<p>Hi", "b")], "page_id long, html string, text string")
     assert {(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()} == {(1, "", 0), (2, "Hi", 2)}
+
+
+def test_main_text_keeps_short_and_far_stretches():
+    long, short = ("Many words follow. " * 500).strip(), "The end."
+    page = (f"<div><h1>Title</h1></div><div><p>{long}</p><div class=advert>Buy</div><p>{short}</p></div>"
+            f"<section><p>{long[:1499]}</p></section>")
+    assert main_text(page) == "\n".join(["Title", long, short, long[:1499].strip()])
+    card = "<article><p>Read this as well.</p></article>"
+    assert main_text(f"<div><p>{long}</p></div>{card}") == f"{long}\nRead this as well."
