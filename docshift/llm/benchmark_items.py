@@ -5,7 +5,8 @@ hardly resemble each other. Items are therefore partitioned by the size of their
 shingle sets, and for each partition documents are cut into overlapping windows of
 matching size. An item that a document contains fills a good part of one window,
 and their MinHash values agree somewhere. Every such pair is then checked exactly:
-the share of the item's shingles that the whole document contains.
+the share of the item's shingles that the whole document contains. An item of so few
+shingles that none may be missing is looked up by one of them instead.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from docshift.sources.sinks import new_run_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 BLOCK = 8  # shingles; windows are made of whole blocks
-# An item fills at least a fifth of its window's shingles. That no coordinate
+# An item of five or more shingles fills at least a fifth of its window's. That no coordinate
 # agrees then has a probability of 0.8 ** 48, about two in 100,000.
 COORDINATES = 48
 ITEMS_AT_ONCE = 20_000  # items whose tables a task holds at a time, about 20 MB
@@ -45,6 +46,11 @@ class ItemIndex:
         self.names = names
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
         size = np.array([len(s) for s in self.sets])
+        complete = np.flatnonzero((size > 0) & (size * (100 - PERCENT) < 100))  # none may be missing
+        one = np.array([self.sets[i][0] for i in complete], np.uint64)
+        order = np.argsort(one)
+        self.complete, self.one = complete[order], one[order]
+        size[complete] = 0
         doublings = np.ceil(np.log2(np.maximum(size, 1) / BLOCK)).clip(0).astype(int)
         self.levels = {}
         for level in np.unique(doublings[size > 0]):
@@ -63,10 +69,16 @@ class ItemIndex:
         doc = np.repeat(np.arange(len(size)), size)
         place = np.arange(len(hashes)) - starts[doc]
         first = np.flatnonzero(place % BLOCK == 0)
-        if not len(first) or not self.levels:
+        if not len(first):
             return []
         found = set()
-        for k in range(COORDINATES):
+        if len(self.one):
+            at = np.minimum(np.searchsorted(self.one, hashes), len(self.one) - 1)
+            hit = np.flatnonzero(self.one[at] == hashes)
+            for d, a in set(zip(doc[hit].tolist(), at[hit].tolist())):
+                b = np.searchsorted(self.one, self.one[a], "right")
+                found.update((d, int(i)) for i in self.complete[a:b])
+        for k in range(COORDINATES if self.levels else 0):
             least, of = np.minimum.reduceat((hashes ^ MASKS[k]) * FACTORS[k], first), doc[first]
             at = place[first] // BLOCK
             for level in range(max(self.levels) + 1):

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from docshift.llm import (benchmark_items, domain_scores, near_duplicates, pieces, quality_model, quality_rules,
                           repeated_lines, token_counts, url_filter)
 from docshift.llm.main_text import extract_main_text, main_text
+from docshift.llm.text import shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string, kept string"
 ODD = [None, "", " ", "\n\n", "one", "two words", "Été ÉTÉ naïve", "a  b   c ", "x" * 3000]
@@ -238,3 +240,12 @@ def test_main_text_keeps_short_and_far_stretches():
     assert main_text(page) == "\n".join(["Title", long, short, long[:1499].strip()])
     card = "<article><p>Read this as well.</p></article>"
     assert main_text(f"<div><p>{long}</p></div>{card}") == f"{long}\nRead this as well."
+
+
+def test_items_of_few_words_are_found_in_long_texts():
+    rng = random.Random(12)
+    items = [random_text(rng, 5 + i % 4, 50_000) for i in range(1500)]
+    texts = [f"{random_text(rng, 100)} {item} {random_text(rng, 100)}" for item in items]
+    index = benchmark_items.ItemIndex(np.arange(len(items)), pa.array(items))
+    hashes = shingle_hashes(*word_hashes(pa.array(texts), pc.utf8_lower), benchmark_items.SHINGLE_WORDS)
+    assert [(d, i) for d, i, _ in index.matches(*hashes)] == [(i, i) for i in range(len(items))]
