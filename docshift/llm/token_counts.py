@@ -9,6 +9,7 @@ document. Nothing is shuffled, and no document's ids are ever held.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,17 +41,28 @@ def _sizes(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
 def count_tokens(column: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
     """Tokens of each text of a batch.
 
-    A pre-token begins at every blank that a visible character follows. Texts
-    that hold one of the tokenizer's special strings are encoded as a whole, as
-    these strings also end the white space before them.
+    A pre-token begins at every blank that a visible character follows. The
+    tokenizer's special strings are one token each, and the parts of a text around
+    them count like texts of their own. Only if such a string also takes in its
+    surroundings, or is sought in normalized text, are texts with it encoded whole.
     """
     texts = text_array(column)
     out = np.zeros(len(texts), np.int64)
     whole = np.zeros(len(texts), bool)
-    for token in tokenizer.get_added_tokens_decoder().values():
+    special = list(tokenizer.get_added_tokens_decoder().values())
+    for token in special:
         whole |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
     if whole.any():
-        out[whole] = _sizes(tokenizer, texts.filter(pa.array(whole)).to_pylist())
+        held = texts.filter(pa.array(whole)).to_pylist()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in special):
+            out[whole] = _sizes(tokenizer, held)
+        else:
+            longest_first = sorted((t.content for t in special), key=len, reverse=True)
+            cut = re.compile("|".join(map(re.escape, longest_first)))
+            parts = [cut.split(text) for text in held]
+            count = np.array([len(p) for p in parts])
+            sizes = count_tokens(pa.array([x for p in parts for x in p], pa.large_string()), tokenizer)
+            out[whole] = np.add.reduceat(sizes, np.cumsum(count) - count) + count - 1
         texts = pc.if_else(pa.array(whole), "", texts)
     lists = pc.split_pattern(texts, " ")
     words = lists.flatten().dictionary_encode()

@@ -249,3 +249,13 @@ def test_items_of_few_words_are_found_in_long_texts():
     index = benchmark_items.ItemIndex(np.arange(len(items)), pa.array(items))
     hashes = shingle_hashes(*word_hashes(pa.array(texts), pc.utf8_lower), benchmark_items.SHINGLE_WORDS)
     assert [(d, i) for d, i, _ in index.matches(*hashes)] == [(i, i) for i in range(len(items))]
+
+
+def test_only_parts_around_special_strings_are_encoded(monkeypatch):
+    model = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["some words " * 50 + end for end in ("<|endoftext|>", " <|endoftext|><|endoftext|>  more\n <|endoftext|> ")]
+    expected = [len(model.encode(t, add_special_tokens=False)) for t in texts]
+    encoded, sizes = [], token_counts._sizes
+    monkeypatch.setattr(token_counts, "_sizes", lambda t, parts: encoded.extend(parts) or sizes(t, parts))
+    assert token_counts.count_tokens(pa.array(texts), model).tolist() == expected
+    assert max(map(len, encoded)) < 20
