@@ -128,11 +128,12 @@ def measured(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     )
 
 
-def thresholds(rows: DataFrame, fences: tuple[Fence, ...] = FENCES, least_rows: int = 200) -> DataFrame:
+def thresholds(rows: DataFrame, fences: tuple[Fence, ...] = FENCES, even_rows: int = 200) -> DataFrame:
     """Limits of every measure per language and source.
 
-    Texts that fail outright don't shape the limits. A group of fewer than
-    ``least_rows`` texts uses the merged sketch of its language instead.
+    Texts that fail outright don't shape the limits. The quartiles of a group are
+    blended with those of its language. The group's weight grows smoothly with its
+    size: both count the same at ``even_rows`` texts.
     """
     sound = rows.filter(~F.col("base_failed"))
     sketches = sound.groupBy("lang", "source").agg(
@@ -142,9 +143,10 @@ def thresholds(rows: DataFrame, fences: tuple[Fence, ...] = FENCES, least_rows:
         *[F.kll_merge_agg_double(f.measure).alias(f"all_{f.measure}") for f in fences])
     both = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
+    weight = F.col("n") / (F.col("n") + even_rows)
     for f in fences:
-        sketch = F.when(F.col("n") >= least_rows, F.col(f.measure)).otherwise(F.col(f"all_{f.measure}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (weight * F.kll_sketch_get_quantile_double(f.measure, F.lit(q))
+                  + (1 - weight) * F.kll_sketch_get_quantile_double(f"all_{f.measure}", F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(q3 - q1, F.lit(f.least)) * f.reach
         limits += [(q3 + reach).alias(f"most_{f.measure}")]
         limits += [(q1 - reach).alias(f"least_{f.measure}")] if f.low else []

@@ -259,3 +259,14 @@ def test_only_parts_around_special_strings_are_encoded(monkeypatch):
     monkeypatch.setattr(token_counts, "_sizes", lambda t, parts: encoded.extend(parts) or sizes(t, parts))
     assert token_counts.count_tokens(pa.array(texts), model).tolist() == expected
     assert max(map(len, encoded)) < 20
+
+
+def test_limits_change_little_when_a_group_grows_by_one(spark):
+    fence = quality_rules.Fence("share", 0.1)
+
+    def limit(n):
+        rows = spark.range(1000 + n).selectExpr(
+            "'en' lang", f"IF(id < {n}, 'small', 'large') source", f"IF(id < {n}, 5D, 1D) share", "false base_failed")
+        return quality_rules.thresholds(rows, (fence,)).filter("of_source = 'small'").first().most_share
+
+    assert limit(200) == pytest.approx(limit(199), abs=0.05)
