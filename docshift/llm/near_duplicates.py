@@ -7,8 +7,12 @@ are compared in full. Two measures keep large groups of copies affordable:
 * Identical sets are one node, whatever the number of documents.
 * A posting list first links its members to a few of them (hubs), which takes one
   comparison per member instead of one per pair. Only members that are still in
-  different components are then compared pair by pair. Every pair of sets is thus
-  compared, or already known to be in one component, so no link is lost.
+  different components are then compared pair by pair. Every pair of sets that
+  collides often enough is thus compared, or already known to be in one component.
+
+Signatures are a random test: of pairs that overlap by exactly 0.8, about one in 3,600
+collides too seldom and is not compared. Its link is lost unless other copies connect
+the two. Pairs that overlap more are missed less often.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from docshift.sources.sinks import materialize
 
 COORDINATES = 128
 # Sets that overlap by 0.8 collide in 102.4 of 128 coordinates, with a deviation of
-# 4.5: fewer than 86 collisions happen about once in five thousand such pairs. The
+# 4.5: fewer than 86 collisions happen about once in four thousand such pairs. The
 # closer this limit is to 102, the fewer texts meet that only share a long passage.
 COLLISIONS = 86
 # A first look at 32 coordinates spares most texts the postings of all 128. Of the
