@@ -2,5 +2,5 @@
 
 Each module holds one operator on documents, pages or URLs. Operators take
 and return DataFrames and keep the caller's other columns; the functions of
-``docshift.llm.reports`` run them over a folder of tables.
+``docshift.llm.jobs`` run them over a folder of tables.
 """

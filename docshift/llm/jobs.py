@@ -1,7 +1,7 @@
 """Text-preparation jobs over a folder of tables.
 
 Every function takes the session and the folder that holds the Parquet tables
-``documents``, ``pages``, ``labels`` and ``benchmark``, runs one operator over
+``documents``, ``embeddings``, ``pages``, ``labels`` and ``benchmark``, runs one operator over
 the whole table it is meant for and returns one row per document, page or match.
 Tokenizer files are looked for in the folder that TOKENIZER_DIR names.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.llm import (benchmark_items, domain_scores, main_text, near_duplicates, pieces, quality_model,
-                          quality_rules, repeated_lines, token_counts)
+                          quality_rules, repeated_lines, token_alignment, token_counts, vector_duplicates)
 
 GOOD_SCORE = 0.3
 TOKEN_LIMIT = 512
@@ -92,3 +92,16 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     return token_counts.with_token_counts(docs, _tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and group of every embedding, by a cosine of at least 0.9."""
+    return vector_duplicates.vector_groups(_table(spark, base, "embeddings").select("vec_id", "embedding"))
+
+
+def token_alignments(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return token_alignment.alignment_digests(
+        docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")).drop(
+        "text").withColumnRenamed("groups", "groups_sha256")
