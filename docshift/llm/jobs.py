@@ -103,5 +103,4 @@ def token_alignments(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return token_alignment.alignment_digests(
-        docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")).drop(
-        "text").withColumnRenamed("groups", "groups_sha256")
+        docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("groups", "groups_sha256")

@@ -5,12 +5,12 @@ group of tokens of either side that cover the same bytes. The last tokens of a g
 end together and form a link. How often two ids are linked in the whole corpus tells
 which id of one vocabulary stands for which of the other.
 
-Both tokenizers treat the parts between single blanks on their own, so each distinct
-part is aligned once per task and every text is put together from its parts. Texts are
-read twice: for the counts of linked ids, then for the results. The table of linked ids
-is broadcast. Of two tokens that end together one is the other's tail, so a token of n
-bytes has at most n shorter partners, whatever the corpus: the two vocabularies bound
-the table to the bytes of all their entries.
+Both tokenizers treat the parts between single blanks on their own, so a task aligns
+each distinct part once and puts every text together from its parts. The links of each
+text are written, four bytes each, then counted and scored. The table of linked ids is
+broadcast. Of two tokens that end together one is the other's tail, so a token of n bytes
+has at most n shorter partners, whatever the corpus: the two vocabularies bound the table
+to the bytes of all their entries.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -30,11 +31,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from docshift.llm.text import portions
+from docshift.sources.sinks import materialize
 
 # A single blank between visible characters begins a new token on both sides.
 CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?=[^\s\x1c-\x1f\x85])")
-CACHED_CHARS = 4_000_000  # parts kept aligned per task, by their length
-RESULT = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+CACHED_CHARS = 8_000_000  # of the parts that a worker keeps aligned
+PORTION = 2 << 20         # bytes of text cut at a time
+ALIGNED = ["n_a", "n_b", "n_groups"]
+RESULT = [*ALIGNED, "n_links", "n_best", "count_sum", "groups"]
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -48,19 +52,18 @@ def _byte_alphabet() -> dict[str, int]:
 def slice_groups(a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
     """Where both lists of token sizes have a common end: for each, how many tokens
     of either list lie before it."""
-    def ends(sizes: list[int]) -> dict[int, int]:
-        out, end = {}, 0
-        for k, size in enumerate(sizes, 1):
-            end += size
-            out[end] = k
-        return out
-
-    a, b = ends(a_sizes), ends(b_sizes)
+    a = dict(zip(accumulate(a_sizes), range(1, len(a_sizes) + 1)))
+    b = dict(zip(accumulate(b_sizes), range(1, len(b_sizes) + 1)))
     return [(a[end], b[end]) for end in sorted(a.keys() & b.keys())]
 
 
 class Aligner:
-    """Aligns parts of texts and keeps the latest ones."""
+    """Aligns parts of texts and keeps the latest ones.
+
+    ``known`` holds for each part the number of tokens of either side and of groups,
+    the links as packed numbers ``a * width + b``, and the groups as text. A part that
+    a tokenizer doesn't give back byte by byte is None.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.a = Tokenizer.from_str(byte_level)
@@ -69,18 +72,18 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         alphabet = _byte_alphabet()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = {i: bytes(alphabet[c] for c in entry) if set(entry) <= alphabet.keys() else entry.encode()
-                        for entry, i in vocabulary.items()}
+        entries = {i: bytes(alphabet[c] for c in entry) if set(entry) <= alphabet.keys() else entry.encode()
+                   for entry, i in self.a.get_vocab().items()}
+        self.a_bytes = [entries.get(i, b"") for i in range(max(entries) + 1)]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size())]
+        self.width = len(self.b_bytes)
+        self.packed = np.dtype(np.int32 if len(self.a_bytes) * self.width < 2**31 else np.int64)
         self.known: dict[str, tuple | None] = {}
         self.chars = 0
 
     def learn(self, parts: set[str]) -> None:
-        """Align the parts not known yet. A part that a tokenizer doesn't give back
-        byte by byte is marked None."""
         new = [p for p in parts if p not in self.known]
         if self.chars > CACHED_CHARS:
             self.known, self.chars, new = {}, 0, list(parts)
@@ -88,19 +91,24 @@ class Aligner:
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             encoded = self.a.encode_batch_fast([" " + p for p in some], add_special_tokens=False)
-            for part, a, b in zip(some, (e.ids for e in encoded), self.b.encode(some, num_threads=1)):
-                self.known[part] = self._aligned(part, a, b)
+            for part, a, b in zip(some, encoded, self.b.encode(some, num_threads=1)):
+                self.known[part] = self._aligned(part, a.ids, b)
 
     def _aligned(self, part: str, a: list[int], b: list[int]) -> tuple | None:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + part.encode():
             return None
         links, groups, i, j = [], [], 0, 0
-        for i_end, j_end in slice_groups([len(x) for x in a_bytes], [len(x) for x in b_bytes]):
-            links.append((a[i_end - 1], b[j_end - 1]))
-            groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
+        for i_end, j_end in slice_groups(list(map(len, a_bytes)), list(map(len, b_bytes))):
+            left, right = a[i_end - 1], b[j_end - 1]
+            links.append(left * self.width + right)
+            if i_end - i == j_end - j == 1:
+                groups.append(f"{left}|{right}")
+            else:
+                groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
             i, j = i_end, j_end
-        return len(a), len(b), links, ";".join(groups)
+        size = self.packed.itemsize
+        return len(a), len(b), len(links), b"".join([x.to_bytes(size, "little") for x in links]), ";".join(groups)
 
 
 @lru_cache(maxsize=1)
@@ -109,28 +117,11 @@ def _aligner(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _parts(texts: list[str | None], aligner: Aligner) -> list[list[str]]:
-    """The parts of each text; none for a text that a tokenizer alters."""
-    cut = [CUT.split(text) if text else [] for text in texts]
-    aligner.learn({p for parts in cut for p in parts})
-    return [parts if all(aligner.known[p] is not None for p in parts) else [] for parts in cut]
-
-
-def linked_ids(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
-    """(a, b, n): how often each id of one tokenizer ends together with one of the other."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, total = _aligner(byte_level, pieces), Counter()
-        for batch in portions(batches, "text"):
-            seen = Counter(p for parts in _parts(batch.column("text").to_pylist(), aligner) for p in parts)
-            for part, n in seen.items():
-                for link in aligner.known[part][2]:
-                    total[link] += n
-        if total:
-            a, b = zip(*total)
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int32()), "b": pa.array(b, pa.int32()),
-                                              "n": pa.array(total.values(), pa.int64())})
-
-    return docs.select("text").mapInArrow(counted, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+def _sums(lists: pa.Array, values: np.ndarray) -> pa.Array:
+    """The sum of each text's values, which follow each other as the texts do."""
+    ends = np.cumsum(lists, dtype=np.int64)
+    total = np.r_[0, np.cumsum(values, dtype=np.int64)]
+    return pa.array(total[ends] - total[ends - lists])
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -143,53 +134,85 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     empty, or that a tokenizer doesn't give back byte by byte, has zeros and no groups.
     Columns of ``docs`` with the names of results are replaced.
     """
-    return _aligned_rows(docs, byte_level_file, piece_file, digest=False)
+    return _scored(_with_links(docs, byte_level_file, piece_file, digest=False), piece_file)
 
 
 def alignment_digests(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """As :func:`align_tokens`, with the SHA-256 of ``groups`` in its place, so that
-    the lists of ids never leave the task that makes them."""
-    return _aligned_rows(docs, byte_level_file, piece_file, digest=True)
+    """As :func:`align_tokens`, without ``text`` and with the SHA-256 of ``groups`` in
+    its place, so that neither texts nor lists of ids are written."""
+    return _scored(_with_links(docs, byte_level_file, piece_file, digest=True), piece_file)
 
 
-def _aligned_rows(docs: DataFrame, byte_level_file: str, piece_file: str, digest: bool) -> DataFrame:
+def _with_links(docs: DataFrame, byte_level_file: str, piece_file: str, digest: bool) -> DataFrame:
+    """``docs`` with the counts, the packed links and the groups of each text."""
     with open(byte_level_file, encoding="utf-8") as file:
         byte_level = file.read()
     with open(piece_file, "rb") as file:
         pieces = file.read()
-    names = [c.split(" ")[0] for c in RESULT.split(", ")]
-    counts = linked_ids(docs, byte_level, pieces).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([counts.column(c).to_numpy() for c in ("a", "b", "n")])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, pieces)
-        a, b, n = (column.tolist() for column in shared.value)
-        count, best = dict(zip(zip(a, b), n)), {}
-        for piece, times in zip(b, n):
-            best[piece] = max(times, best.get(piece, 0))
-        scored: dict[str, tuple[int, ...]] = {}
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
+            cut = [CUT.split(text) if text else [] for text in batch.column("text").to_pylist()]
+            aligner.learn(set().union(*cut))
             rows = []
-            if len(scored) > len(aligner.known):
-                scored = {}  # the aligner has dropped its parts
-            for parts in _parts(batch.column("text").to_pylist(), aligner):
-                for part in parts:
-                    if part not in scored:
-                        n_a, n_b, links, _ = aligner.known[part]
-                        times = [count[link] for link in links]
-                        scored[part] = (n_a, n_b, len(links), len(links),
-                                        sum(t == best[b] for t, (_, b) in zip(times, links)), sum(times))
-                groups = ";".join([aligner.known[p][3] for p in parts])
-                if digest and parts:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                rows.append((*map(sum, zip(*[scored[p] for p in parts])), groups) if parts else (0,) * 6 + ("",))
-            columns = {c: batch.column(c) for c in batch.schema.names}
-            columns |= {c: pa.array(values, pa.string() if c == "groups" else pa.int64())
-                        for c, values in zip(names, zip(*rows))}
+            for parts in cut:
+                found = [aligner.known[p] for p in parts]
+                if not found or None in found:
+                    rows.append((0, 0, 0, b"", ""))
+                    continue
+                n_a, n_b, n_groups, links, groups = zip(*found)
+                text = ";".join(groups)
+                rows.append((sum(n_a), sum(n_b), sum(n_groups), b"".join(links),
+                             hashlib.sha256(text.encode()).hexdigest() if digest else text))
+            columns = {c: batch.column(c) for c in kept}
+            kinds = [pa.int64()] * 3 + [pa.binary(), pa.string()]
+            columns |= {c: pa.array(v, kind) for c, v, kind in zip([*ALIGNED, "links", "groups"], zip(*rows), kinds)}
             yield pa.RecordBatch.from_pydict(columns)
 
-    plain = docs.drop(*names)
-    schema = StructType(list(plain.schema))
-    for column in RESULT.split(", "):
-        schema = schema.add(*column.split(" "))
-    return plain.mapInArrow(aligned, schema)
+    plain = docs.drop(*RESULT, "links")
+    kept = [c for c in plain.columns if c != "text" or not digest]
+    schema = StructType([f for f in plain.schema if f.name in kept])
+    for name in ALIGNED:
+        schema = schema.add(name, "long")
+    schema = schema.add("links", "binary").add("groups", "string")
+    return materialize(plain.mapInArrow(aligned, schema), "aligned-tokens")
+
+
+def _links_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The packed links of all texts of a batch, one after the other."""
+    count = int(np.sum(batch.column("n_groups").to_numpy()))
+    joined = b"".join(batch.column("links").to_pylist())
+    return np.frombuffer(joined, np.int64 if count and len(joined) == 8 * count else np.int32)
+
+
+def _scored(texts: DataFrame, piece_file: str) -> DataFrame:
+    """``texts`` with its links counted over the corpus and scored in place of ``links``."""
+    width = sentencepiece.SentencePieceProcessor(model_file=piece_file).get_piece_size()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            link, n = np.unique(_links_of(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(link.astype(np.int64)), pa.array(n)], ["link", "n"])
+
+    counts = (texts.select("n_groups", "links").mapInArrow(counted, "link long, n long")
+              .groupBy("link").agg(F.sum("n").alias("n")).toArrow().sort_by("link"))
+    link, n = (counts.column(c).to_numpy() for c in ("link", "n"))
+    highest = np.zeros(width, np.int64)
+    np.maximum.at(highest, link % width, n)
+    shared = texts.sparkSession.sparkContext.broadcast((link, n, n == highest[link % width]))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link, n, best = shared.value
+        for batch in batches:
+            at = np.searchsorted(link, _links_of(batch))
+            size = batch.column("n_groups").to_numpy()
+            columns = {c: batch.column(c) for c in batch.schema.names if c not in ("links", "groups")}
+            yield pa.RecordBatch.from_pydict(columns | {
+                "n_links": batch.column("n_groups"), "n_best": _sums(size, best[at]), "count_sum": _sums(size, n[at]),
+                "groups": batch.column("groups")})
+
+    schema = StructType([f for f in texts.schema if f.name not in ("links", "groups")])
+    for name in ("n_links", "n_best", "count_sum"):
+        schema = schema.add(name, "long")
+    return texts.mapInArrow(scored, schema.add("groups", "string"))
