@@ -27,6 +27,7 @@ from docshift.llm.text import portions, text_array
 
 SPACE = "\u2581"  # stands for a blank in pieces
 PORTION = 6 << 20
+INDEXED_CHARS = 1 << 19  # of distinct words indexed at a time, some 100 bytes of memory each
 START = -1  # the state before a word's first piece
 MEMO_BITS = 21
 
@@ -255,6 +256,20 @@ def encode_words(words: list[str], v: Vocabulary, fit: Neighbours) -> tuple[np.n
     return out.astype(np.int32), upto[np.concatenate([[0], ends])]
 
 
+def encode_in_slices(words: list[str], v: Vocabulary, fit: Neighbours) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`encode_words`, indexing at most ``INDEXED_CHARS`` or one word at a time."""
+    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+    ids, at, start = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+    while start < len(words):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + INDEXED_CHARS, "right")))
+        found, places = encode_words(words[start:stop], v, fit)
+        ids.append(found)
+        at.append(at[-1][-1] + places[1:])
+        start = stop
+    return np.concatenate(ids), np.concatenate(at)
+
+
 def encode_texts(column: pa.Array, v: Vocabulary, fit: Neighbours) -> pa.Array:
     """Lists of ids for a batch of texts; an empty or NULL text has none."""
     texts = pc.replace_substring(text_array(column), " ", SPACE)
@@ -275,7 +290,7 @@ def encode_texts(column: pa.Array, v: Vocabulary, fit: Neighbours) -> pa.Array:
     blanks, number = np.divmod(units, max(len(distinct), 1))
     text = [SPACE * n + word for n, word in zip(blanks.tolist(), distinct.take(pa.array(number)).to_pylist())]
     doc = np.repeat(np.arange(len(count)), count)[kept]
-    ids, at = encode_words(text, v, fit)
+    ids, at = encode_in_slices(text, v, fit)
     length = np.diff(at)[which]
     flat = ids[ranges(at[:-1][which], length)]
     total = np.bincount(doc, weights=length, minlength=len(count)).astype(np.int64)
