@@ -225,7 +225,7 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
     headers = headers.join(vendors, headers["vendor_id"] == vendors["vendor_ref_id"], "inner").drop(
         "vendor_ref_id"
     )
-    headers = headers.join(sites, headers["vendor_site_id"] == sites["site_ref_id"], "left_semi")
+    headers = headers.join(sites, headers["vendor_site_id"] == sites["site_ref_id"], "inner").drop("site_ref_id")
     headers = receiver_exclusion(headers, masters.legacy("PERSON"), cfg,
                                  broadcast=masters.small(LEGACY, "PERSON")).drop("person_type_id")
     headers = with_terms_name(headers, masters)
@@ -280,7 +280,7 @@ LINE_FIELDS = [
     *[f"attribute{i}_r12_txn" for i in (1, 2, 5, 6)],
 ]
 # The few a sizing or readiness report needs.
-NARROW_FIELDS = ["transaction_id", "shipment_header_id", "scope_id", "txn_vendor_id",
+NARROW_FIELDS = ["transaction_id", "shipment_header_id", "shipment_line_id", "scope_id", "txn_vendor_id",
                  "txn_vendor_site_id", "txn_employee_id", "uom", "receipt_quantity",
                  "transaction_date", "creation_date"]
 
@@ -340,7 +340,7 @@ def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig,
                            broadcast=masters.small(LEGACY, "PERSON")).drop("person_type_id")
     if not full:
         return w.select(
-            "transaction_id", "shipment_header_id", "scope_id", "po_line_location_id", "vendor",
+            "transaction_id", "shipment_header_id", "shipment_line_id", "scope_id", "po_line_location_id", "vendor",
             F.col("txn_vendor_name").alias("vendor_name"),
             F.col("conv_vendor_site_code").alias("vendor_site_code"), "uom", "receipt_quantity",
             F.lit(NEW).alias("process_status"), F.lit(EXTRACT_STAGE).alias("process_stage"),
@@ -398,7 +398,8 @@ def stage_headers(candidates: DataFrame, lines: DataFrame) -> DataFrame:
         "employee_number", "employee_name", "last_update_date", "last_updated_by",
         *[f"attribute{i}_11i" for i in range(1, 12)],
     ]
-    out = paired.groupBy(*keys).agg(*[F.min(c).alias(c) for c in values]).withColumns(
+    # One row gives all values, so that they never mix versions of a master.
+    out = paired.groupBy(*keys).agg(F.min(F.struct(*values)).alias("row")).select(*keys, "row.*").withColumns(
         {"process_status": F.lit(NEW), "process_stage": F.lit(EXTRACT_STAGE)}
     )
     return conform(out, SCHEMAS["stg_headers"])

@@ -85,11 +85,11 @@ cand AS (
   JOIN ship_lines_c l ON l.shipment_line_id = t.shipment_line_id
     AND l.shipment_header_id = t.shipment_header_id
   JOIN lv v ON v.ref_id = h.vendor_id
+  JOIN lsite vs ON vs.ref_id = h.vendor_site_id
   JOIN lloc loc ON loc.ref_id = l.ship_to_location_id
   JOIN po_conv_headers_c c ON c.po_header_id_11i = t.po_header_id
   LEFT JOIN people hp ON hp.person_id = h.employee_id
   WHERE t.transaction_type = 'RECEIVE'
-    AND EXISTS (SELECT 1 FROM lsite s WHERE s.ref_id = h.vendor_site_id)
     AND h.attribute9 IS NOT NULL AND c.segment1_11i LIKE h.attribute9 || '%'
     AND (hp.type_id IS NULL OR hp.type_id <> 9)),
 latest AS (

@@ -155,9 +155,13 @@ def validate_headers(spark: SparkSession, base: str, scope_from: int | None = No
 
 def validate_lines(spark: SparkSession, base: str, scope_from: int | None = None,
                    scope_to: int | None = None, cfg: RunConfig | None = None) -> DataFrame:
+    """Line rules against the headers as validated. Numbering is a step of the whole
+    run, so headers and lines keep the interface ids that they have."""
     e = env(spark, base, cfg)
-    hv, hu = validated_headers(e, scope_from, scope_to)
-    headers_now = conform(hv, SCHEMAS["stg_headers"]).unionByName(conform(hu, SCHEMAS["stg_headers"]))
+    h = e["stg_headers"]
+    picked, others = _split(h, in_range(h["scope_id"], scope_from, scope_to) & picked_for("validate"))
+    checked = materialize(vh(picked, e), "checked-headers")
+    headers_now = conform(checked, SCHEMAS["stg_headers"]).unionByName(conform(others, SCHEMAS["stg_headers"]))
     ln = e["stg_lines"]
     picked = ln.filter(in_range(ln["scope_id"], scope_from, scope_to) & picked_for("validate"))
     return vl(picked, headers_now, e).select(

@@ -332,7 +332,7 @@ def _loc_key(col: str) -> str:
     return f"CASE WHEN upper({col}) = 'CORPORATE' THEN {col} ELSE '0' || {col} END"
 
 
-_HEADER_VALIDATION_CTES = f"""
+HEADER_VALIDATION_CTES = f"""
 sup AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER' AND flag = 'Y'
         AND {ACTIVE}),
 site AS (SELECT * FROM ref_codes_c WHERE system = 'TARGET' AND kind = 'SUPPLIER_SITE'
@@ -402,7 +402,7 @@ vh AS (SELECT shipment_header_id, ship_to_location_code, vendor_site_code, scope
   'Validation' AS process_stage
 FROM d)"""
 
-VALIDATED_HEADERS = with_cleaned("stg_headers", "ref_codes") + ",\n" + _HEADER_VALIDATION_CTES + """
+VALIDATED_HEADERS = with_cleaned("stg_headers", "ref_codes") + ",\n" + HEADER_VALIDATION_CTES + """
 SELECT shipment_header_id, ship_to_location_code, vendor_id_r12, vendor_site_id_r12,
   ship_to_location_id_r12, employee_id_r12, payment_terms_id_r12, org_id_r12,
   ship_to_organization_id_r12, created_by, error_codes, process_status, process_stage
@@ -412,7 +412,7 @@ FROM vh"""
 
 # Lines are validated against the headers as they stand after the header
 # pass: picked headers with their new status and dense id, others as stored.
-_LINE_VALIDATION_CTES = f"""hnew AS (SELECT shipment_header_id, process_status,
+LINE_VALIDATION_CTES = f"""hnew AS (SELECT shipment_header_id, process_status,
   ROW_NUMBER() OVER (ORDER BY shipment_header_id NULLS FIRST, ship_to_location_code NULLS FIRST,
                      vendor_site_code NULLS FIRST, scope_id NULLS FIRST) AS header_interface_id
   FROM vh
@@ -506,9 +506,18 @@ l6 AS (SELECT l5.*, list_filter([
     CASE WHEN hn <> 1 THEN 'header_link' END], lambda x: x IS NOT NULL) AS codes
   FROM l5)"""
 
+# Without a numbering run headers keep the interface ids that they have.
+_STORED_HEADER_IDS = """  old_interface_id AS header_interface_id
+  FROM vh
+"""
+_NEW_HEADER_IDS = """  ROW_NUMBER() OVER (ORDER BY shipment_header_id NULLS FIRST, ship_to_location_code NULLS FIRST,
+                     vendor_site_code NULLS FIRST, scope_id NULLS FIRST) AS header_interface_id
+  FROM vh
+"""
+
 VALIDATED_LINES = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
-                               "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + ",\n" + \
-    _LINE_VALIDATION_CTES + f"""
+                               "target_rcv") + ",\n" + HEADER_VALIDATION_CTES + ",\n" + \
+    LINE_VALIDATION_CTES.replace(_NEW_HEADER_IDS, _STORED_HEADER_IDS) + f"""
 SELECT transaction_id,
   CASE WHEN hn = 1 THEN (SELECT min(h.header_interface_id) FROM hnew h
        WHERE h.shipment_header_id = l6.shipment_header_id) END AS header_interface_id,
@@ -532,8 +541,8 @@ FROM l6"""
 # A whole validation run: lines numbered from 1 in transaction order, then
 # validated lines of a document with a failed line fail as siblings.
 VALIDATION_RUN_LINES = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
-                                    "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + ",\n" + \
-    _LINE_VALIDATION_CTES + f""",
+                                    "target_rcv") + ",\n" + HEADER_VALIDATION_CTES + ",\n" + \
+    LINE_VALIDATION_CTES + f""",
 vl AS (SELECT transaction_id, shipment_header_id,
   CASE WHEN hn = 1 THEN (SELECT min(h.header_interface_id) FROM hnew h
        WHERE h.shipment_header_id = l6.shipment_header_id) END AS header_interface_id,
@@ -663,8 +672,8 @@ FROM lc"""
 
 # Failed rows and blocked documents per entity and error code after a run.
 VALIDATION_ERRORS_PER_CODE = with_cleaned("stg_headers", "stg_lines", "ref_codes", "target_pos",
-                                          "target_rcv") + ",\n" + _HEADER_VALIDATION_CTES + \
-    ",\n" + _LINE_VALIDATION_CTES + f""",
+                                          "target_rcv") + ",\n" + HEADER_VALIDATION_CTES + \
+    ",\n" + LINE_VALIDATION_CTES + f""",
 vl AS (SELECT shipment_header_id, codes,
   CASE WHEN len(codes) = 0 THEN 'validated' ELSE 'validation error' END AS st FROM l6),
 failed_docs AS (
@@ -689,7 +698,7 @@ FROM x GROUP BY entity, error_code"""
 # Documents blocked by exactly one rule (cascade codes aside), per rule.
 DOCUMENTS_BLOCKED_BY_ONE_RULE = with_cleaned("stg_headers", "stg_lines", "ref_codes",
                                              "target_pos", "target_rcv") + ",\n" + \
-    _HEADER_VALIDATION_CTES + ",\n" + _LINE_VALIDATION_CTES + """,
+    HEADER_VALIDATION_CTES + ",\n" + LINE_VALIDATION_CTES + """,
 rule_codes AS (SELECT shipment_header_id, unnest(error_codes) AS code FROM vh
       UNION ALL
       SELECT shipment_header_id, unnest(codes) FROM l6),

@@ -11,7 +11,7 @@ import pytest
 from compare import diff, duck, rows_of
 from docshift.plans import (
     auditing, extraction, extraction_sql as xs, lookups, lookups_sql as ls, reconciliation,
-    loading, stages, validation, validation_sql as vs,
+    loading, signoff, signoff_sql as so, stages, validation, validation_sql as vs,
 )
 
 PAIRS = [
@@ -82,6 +82,9 @@ PAIRS = [
     (reconciliation.line_import_errors, vs.LINE_IMPORT_FAILURES),
     (reconciliation.cascade_import_errors, vs.ONE_HOP_IMPORT_CASCADE),
     (reconciliation.mark_imported, vs.ROWS_MARKED_IMPORTED),
+    (signoff.unmigrated_shipments, so.OPEN_SHIPMENTS_LEFT_OUT),
+    (signoff.migration_completeness, so.EXPECTED_AND_ARRIVED_RECEIPTS),
+    (signoff.master_data_gaps, so.UNRESOLVED_MASTER_DATA),
 ]
 
 
