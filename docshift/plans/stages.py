@@ -2,7 +2,7 @@
 
 Each stage reads staging (and the legacy or target tables it needs), writes
 a complete new version of both staging tables into a fresh folder and
-appends its audit rows. Inputs are never overwritten: a failed or stopped
+appends its audit rows to the one audit table that all runs share. Inputs are never overwritten: a failed or stopped
 run leaves the previous version as it was, and running it again starts
 from the same inputs, so nothing is staged twice.
 
@@ -13,6 +13,7 @@ location; pass the staging location your scheduler manages in production.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from docshift.plans.common import Env, env
 from docshift.plans.loading import load_result, run_load
 from docshift.plans.reconciliation import reconcile_result, run_reconcile
 from docshift.plans.validation import run_validation
+from docshift.sources.run_log import append_audit, audit_table, read_audit
 from docshift.sources.schemas import SCHEMAS
 from docshift.sources.sinks import materialize, new_run_dir, write_parquet
 from docshift.sources.staging import append_new, write_staging
@@ -47,39 +49,43 @@ class StageResult:
     result: DataFrame   # the stage's own output rows
 
 
-def _run_id(run_id: int | None) -> int:
+def new_run_id(run_id: int | None) -> int:
     return run_id if run_id is not None else int(time.time() * 1000)
 
 
-def _finish(e: Env, out_dir: str, lines: DataFrame, headers: DataFrame, mode: str,
+def finish_stage(e: Env, out_dir: str, lines: DataFrame, headers: DataFrame, mode: str,
             run_id: int | None, result) -> StageResult:
     written_lines, written_headers = write_staging(lines, headers, out_dir)
-    audit = au.audit_entries(written_headers, written_lines, _run_id(run_id), mode)
-    audit.write.mode("append").parquet(f"{out_dir}/audit")
-    read_audit = e.spark.read.parquet(f"{out_dir}/audit")
-    return StageResult(out_dir, written_lines, written_headers, read_audit,
+    rid, table = new_run_id(run_id), audit_table(e.spark)
+    append_audit(au.audit_entries(written_headers, written_lines, rid, mode), table)
+    audit = read_audit(e.spark, table).filter((F.col("run_id") == rid) & (F.col("run_mode") == mode))
+    return StageResult(out_dir, written_lines, written_headers, audit,
                        result(written_lines, written_headers))
 
 
 def _extracted(e: Env, scope_from, scope_to, require_received=True, shipments=None):
-    """Candidates are written once because lines and headers both read them."""
+    """Written candidates and lines; headers are built from both."""
     cand = materialize(
         ex.receipt_candidates(e.tables, e.masters, e.cfg, scope_from, scope_to, require_received,
                               shipments), "candidates")
     lines = ex.stage_lines(ex.latest_receipt(cand, ex.LINE_FIELDS), e.tables, e.masters, e.cfg)
-    lines = materialize(lines, "extracted-lines")
-    return lines, ex.stage_headers(cand, lines)
+    return cand, materialize(lines, "extracted-lines")
 
 
 # ---------------------------------------------------------------------------
 # Extract, incremental extract, re-extract
 
 
-def run_extract(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=None) -> StageResult:
-    """Full extract: staging is replaced by the freshly extracted rows."""
+def run_extract(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=None,
+                ranges: list[tuple[int | None, int | None]] | None = None) -> StageResult:
+    """Full extract: staging is replaced by the freshly extracted rows. With
+    ``ranges``, candidates and lines are extracted range by range. Headers are built
+    from all of them at the end, as a receipt may have lines in several ranges."""
     out_dir = out_dir or new_run_dir(e.spark, "extract")
-    lines, headers = _extracted(e, scope_from, scope_to)
-    return _finish(e, out_dir, lines, headers, au.EXTRACT, run_id,
+    parts = [_extracted(e, lo, hi) for lo, hi in ranges or [(scope_from, scope_to)]]
+    cand, lines = (functools.reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
+    headers = ex.stage_headers(cand, lines)
+    return finish_stage(e, out_dir, lines, headers, au.EXTRACT, run_id,
                    lambda ln, h: ln.select(*STAGED_LINE_REPORT))
 
 
@@ -87,12 +93,13 @@ def run_extract_incremental(e: Env, scope_from=None, scope_to=None, out_dir=None
                             run_id=None) -> StageResult:
     """Append newly eligible lines and headers that are not yet staged."""
     out_dir = out_dir or new_run_dir(e.spark, "extract-incremental")
-    lines, headers = _extracted(e, scope_from, scope_to)
+    cand, lines = _extracted(e, scope_from, scope_to)
+    headers = ex.stage_headers(cand, lines)
     new_lines = materialize(append_new(e["stg_lines"], lines, "transaction_id"), "appended-lines")
     new_headers = append_new(e["stg_headers"], headers, "shipment_header_id")
     all_lines = conform(e["stg_lines"], SCHEMAS["stg_lines"]).unionByName(new_lines)
     all_headers = conform(e["stg_headers"], SCHEMAS["stg_headers"]).unionByName(new_headers)
-    return _finish(e, out_dir, all_lines, all_headers, au.EXTRACT, run_id,
+    return finish_stage(e, out_dir, all_lines, all_headers, au.EXTRACT, run_id,
                    lambda ln, h: new_lines.select(*STAGED_LINE_REPORT))
 
 
@@ -137,13 +144,13 @@ def run_reextract(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=N
     out_dir = out_dir or new_run_dir(e.spark, "reextract")
     shipments, _, kept_headers, _, kept_lines = reextract_plan(e, scope_from, scope_to)
     shipments = materialize(shipments, "reextract-shipments")
-    lines, headers = _extracted(e, scope_from, scope_to, require_received=False,
-                                shipments=shipments)
+    cand, lines = _extracted(e, scope_from, scope_to, require_received=False, shipments=shipments)
+    headers = ex.stage_headers(cand, lines)
     new_lines = materialize(append_new(kept_lines, lines, "transaction_id"), "reextracted-lines")
     new_headers = append_new(kept_headers, headers, "shipment_header_id")
     all_lines = conform(kept_lines, SCHEMAS["stg_lines"]).unionByName(new_lines)
     all_headers = conform(kept_headers, SCHEMAS["stg_headers"]).unionByName(new_headers)
-    return _finish(e, out_dir, all_lines, all_headers, au.REEXTRACT, run_id,
+    return finish_stage(e, out_dir, all_lines, all_headers, au.REEXTRACT, run_id,
                    lambda ln, h: new_lines.select(*STAGED_LINE_REPORT))
 
 
@@ -151,24 +158,27 @@ def run_reextract(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=N
 # Validate, load, reconcile
 
 
-def run_validate(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=None) -> StageResult:
+def run_validate(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=None,
+                 whole_documents: bool = False) -> StageResult:
     out_dir = out_dir or new_run_dir(e.spark, "validate")
-    run = run_validation(e, scope_from, scope_to)
+    run = run_validation(e, scope_from, scope_to, whole_documents)
     picked = run.lines.select("transaction_id", "shipment_header_id", "header_interface_id",
                               "interface_transaction_id", "error_codes", "process_status",
                               "process_stage")
     picked = materialize(picked, "validated-result")
-    return _finish(e, out_dir, run.line_staging(), run.header_staging(), au.VALIDATE, run_id,
+    return finish_stage(e, out_dir, run.line_staging(), run.header_staging(), au.VALIDATE, run_id,
                    lambda ln, h: picked)
 
 
 def run_load_stage(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=None,
                    existing_header_ids: DataFrame | None = None,
-                   existing_line_ids: DataFrame | None = None) -> StageResult:
+                   existing_line_ids: DataFrame | None = None,
+                   keep_batches: bool = False) -> StageResult:
     """Write accepted interface rows (lines partitioned by import batch) and
-    the staging statuses and batches."""
+    the staging statuses and batches. With ``keep_batches`` headers loaded earlier
+    keep their batch, and only new ones are dealt to batches."""
     out_dir = out_dir or new_run_dir(e.spark, "load")
-    run = run_load(e, scope_from, scope_to, existing_header_ids, existing_line_ids)
+    run = run_load(e, scope_from, scope_to, existing_header_ids, existing_line_ids, keep_batches)
     accepted = F.col("accepted")
     status_cols = ("accepted", "reject_reason", "process_status")
     write_parquet(run.header_rows.filter(accepted).drop(*status_cols),
@@ -177,14 +187,14 @@ def run_load_stage(e: Env, scope_from=None, scope_to=None, out_dir=None, run_id=
     loaded = run.line_rows.filter(accepted).drop(*status_cols).repartitionByRange("group_id", "header_interface_id")
     write_parquet(loaded, f"{out_dir}/rcv_transactions_interface", partition_by=["group_id"])
     result = load_result(run)
-    return _finish(e, out_dir, run.lines, run.headers, au.PROCESS, run_id, lambda ln, h: result)
+    return finish_stage(e, out_dir, run.lines, run.headers, au.PROCESS, run_id, lambda ln, h: result)
 
 
 def run_reconcile_stage(e: Env, finished_batches=None, out_dir=None, run_id=None) -> StageResult:
     out_dir = out_dir or new_run_dir(e.spark, "reconcile")
     run = run_reconcile(e, finished_batches)
     result = materialize(reconcile_result(run), "reconciled")
-    return _finish(e, out_dir, run.line_staging(), run.header_staging(), au.PROCESS, run_id,
+    return finish_stage(e, out_dir, run.line_staging(), run.header_staging(), au.PROCESS, run_id,
                    lambda ln, h: result)
 
 
@@ -290,7 +300,8 @@ def convert(e: Env, mode: str, ranges: list[tuple[int | None, int | None]] | Non
             out_dir: str | None = None, finished_batches=None,
             run_id: int | None = None) -> tuple[int, list[StageResult], str | None]:
     """Run the stage named by ``mode`` over each scope range in turn, each
-    reading the staging the previous range wrote. Returns the run outcome
+    reading the staging the previous range wrote, so that several ranges give what
+    one gives. Returns the run outcome
     (0 ok, 1 warning: rows failed, or no inventory organization, 2 error), the
     finished stages and the message of a failure.
 
@@ -304,19 +315,18 @@ def convert(e: Env, mode: str, ranges: list[tuple[int | None, int | None]] | Non
     results: list[StageResult] = []
     outcome = OK
     current = e
-    rid = _run_id(run_id)
+    rid = new_run_id(run_id)
     try:
-        for i, (lo, hi) in enumerate(ranges):
+        for i, (lo, hi) in enumerate([(None, None)] if mode == au.EXTRACT else ranges):
             sub = f"{out_dir}/range-{i}" if out_dir else None
             if mode == au.EXTRACT:
-                r = run_extract_incremental(current, lo, hi, sub, rid) if i else \
-                    run_extract(current, lo, hi, sub, rid)
+                r = run_extract(current, None, None, sub, rid, ranges)
             elif mode == au.REEXTRACT:
                 r = run_reextract(current, lo, hi, sub, rid)
             elif mode == au.VALIDATE:
-                r = run_validate(_with_next_ids(current), lo, hi, sub, rid)
+                r = run_validate(with_next_ids(current), lo, hi, sub, rid)
             else:
-                r = run_load_stage(current, lo, hi, sub, rid)
+                r = run_load_stage(with_next_ids(current), lo, hi, sub, rid, keep_batches=True)
                 if finished_batches:
                     current = current.with_tables(stg_lines=r.lines, stg_headers=r.headers)
                     r = run_reconcile_stage(current, finished_batches,
@@ -334,15 +344,21 @@ def convert(e: Env, mode: str, ranges: list[tuple[int | None, int | None]] | Non
     return outcome, results, None
 
 
-def _with_next_ids(e: Env) -> Env:
-    """The run continues after the highest interface ids in staging and in the
-    interface tables, so that no id is ever handed out twice."""
-    def highest(table: str, column: str) -> int:
-        return e[table].agg(F.max(column)).first()[0] or 0
-
-    cfg = e.cfg.replace(
-        header_start=1 + max(highest("stg_headers", "header_interface_id"), highest("target_rcv", "header_interface_id")),
-        line_start=1 + max(highest("stg_lines", "interface_transaction_id"), highest("target_rcv", "interface_id")))
+def with_next_ids(e: Env) -> Env:
+    """The run continues after the highest interface ids and import batches in staging
+    and in the interface tables, so that none is ever given out twice."""
+    def ids(table: str, header: str, line: str) -> DataFrame:
+        return e[table].select(F.col(header).alias("header"), F.col(line).alias("line"), F.col("group_id").alias("batch"))
+
+    used = ids("stg_headers", "header_interface_id", "header_interface_id").withColumn("line", F.lit(None).cast("bigint"))
+    used = used.unionByName(ids("stg_lines", "header_interface_id", "interface_transaction_id"))
+    rcv = e["target_rcv"]
+    of_header = rcv["source_table"] == "RCV_HEADERS_INTERFACE"
+    used = used.unionByName(rcv.select(
+        F.when(of_header, F.greatest("interface_id", "header_interface_id")).otherwise(rcv["header_interface_id"]).alias("header"),
+        F.when(of_header, None).otherwise(rcv["interface_id"]).alias("line"), F.col("group_id").alias("batch")))
+    top = used.agg(F.max("header"), F.max("line"), F.max("batch")).first()
+    cfg = e.cfg.replace(header_start=1 + (top[0] or 0), line_start=1 + (top[1] or 0), batch_base=1 + (top[2] or 0))
     return Env(e.tables, e.masters, cfg, e._ctx)
 
 

@@ -78,7 +78,9 @@ def numbered_lines(e: Env, scope_from: int | None, scope_to: int | None,
 
 
 def run_validation(e: Env, scope_from: int | None = None, scope_to: int | None = None,
-                   ) -> ValidationRun:
+                   whole_documents: bool = False) -> ValidationRun:
+    """Validate the picked rows. With ``whole_documents`` a failed line also fails the
+    rows of its document that an earlier run left validated, so that none is loaded."""
     hv, hu = validated_headers(e, scope_from, scope_to)
     headers_now = conform(hv, SCHEMAS["stg_headers"]).unionByName(conform(hu, SCHEMAS["stg_headers"]))
     lp, lu = numbered_lines(e, scope_from, scope_to)
@@ -89,9 +91,20 @@ def run_validation(e: Env, scope_from: int | None = None, scope_to: int | None =
         lu.select("shipment_header_id", "process_status", "scope_id")).filter(in_scope)
     headers = cascade_to_validated(hv, failed_lines, "line_failed", "line_failed", "error_codes")
     lines = cascade_to_validated(lv, failed_lines, "sibling_failed", "sibling_failed", "error_codes")
+    if whole_documents:
+        hu = _fail_earlier(hu, failed_lines, "line_failed", scope_from, scope_to)
+        lu = _fail_earlier(lu, failed_lines, "sibling_failed", scope_from, scope_to)
     return ValidationRun(headers, lines, hu, lu)
 
 
+def _fail_earlier(rows: DataFrame, failed_lines: DataFrame, code: str, scope_from, scope_to) -> DataFrame:
+    """Rows validated by an earlier run, failed where their document has a failed line."""
+    hit, others = _split(rows, in_range(F.col("scope_id"), scope_from, scope_to) & picked_for("load"))
+    spread = cascade_to_validated(hit.withColumn("process_status", F.lit("validated")), failed_lines, code)
+    message = F.when(F.col(code), F.lit(code)).otherwise(F.col("error_message"))
+    return spread.withColumn("error_message", message).drop(code).unionByName(others)
+
+
 # ---------------------------------------------------------------------------
 # Reports
 

@@ -126,6 +126,12 @@ DDL: dict[str, str] = {
         "interface_header_id bigint, interface_line_id bigint, column_name string, "
         "error_message string, creation_date timestamp_ntz"
     ),
+    # What the importer of a test target answered per legacy receipt; later replies
+    # have higher ids, and a reply without a line is about the receipt header.
+    "importer_replies": (
+        "reply_id bigint, shipment_header_id bigint, shipment_line_id bigint, status string, "
+        "error_message string, reply_date timestamp_ntz"
+    ),
 }
 
 # The four column types the tables use.
