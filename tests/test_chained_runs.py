@@ -32,7 +32,8 @@ def test_ids_never_repeat_over_ranges(spark, base, tmp_path):
     scope = env(spark, base)["stg_lines"].agg(F.percentile_approx("scope_id", 0.5)).first()[0]
     _, results, _ = stages.convert(env(spark, base), au.VALIDATE, [(None, scope), (scope + 1, None)],
                                    out_dir=str(tmp_path / "r"))
-    ids = results[-1].lines.filter("interface_transaction_id IS NOT NULL AND process_stage = 'VALIDATE'")
+    ids = results[-1].lines.filter("interface_transaction_id IS NOT NULL AND process_stage = 'Validation'")
+    assert not ids.isEmpty()
     new = ids.groupBy("interface_transaction_id").count()
     assert new.filter("count > 1").count() == 0
 
