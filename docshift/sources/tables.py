@@ -9,6 +9,12 @@ column selections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,26 +26,68 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry its declared columns and types."""
 
 
+def schema_problems(have: dict[str, str], declared: dict[str, str]) -> list[str]:
+    """Declared columns that are missing or stored with another type."""
+    return [f"missing column {name}" if name not in have else f"column {name} is {have[name]}, declared {kind}"
+            for name, kind in declared.items() if have.get(name) != kind]
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+
 def check_schema(name: str, stored: StructType, declared: StructType) -> None:
-    have = {f.name: f.dataType for f in stored.fields}
-    problems = []
-    for f in declared.fields:
-        if f.name not in have:
-            problems.append(f"missing column {f.name}")
-        elif have[f.name] != f.dataType:
-            problems.append(
-                f"column {f.name} is {have[f.name].simpleString()}, "
-                f"declared {f.dataType.simpleString()}"
-            )
-    if problems:
+    if problems := schema_problems(_types(stored), _types(declared)):
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _stored_type(kind: pa.DataType) -> str:
+    """Spark's name of a type found in a Parquet file."""
+    if pa.types.is_timestamp(kind):
+        return "timestamp" if kind.tz else "timestamp_ntz"
+    if pa.types.is_decimal(kind):
+        return f"decimal({kind.precision},{kind.scale})"
+    return {"int64": "bigint", "int32": "int", "large_string": "string"}.get(str(kind), str(kind))
+
+
+def check_files(spark: SparkSession, name: str, files: list[str], declared: StructType) -> None:
+    """Compare the schema of every file of a table with the declared one.
+
+    Spark takes a table's schema from one file and reads a column that another lacks as
+    NULL. So the tasks of a small job read the footers of all files. Files in a store
+    that only Spark opens are looked at one by one.
+    """
+    want = _types(declared)
+
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                try:
+                    store, path = pyarrow.fs.FileSystem.from_uri(file)
+                    schema = pyarrow.parquet.read_schema(path, filesystem=store)
+                    found.append("; ".join(schema_problems({f.name: _stored_type(f.type) for f in schema}, want)))
+                except (pa.ArrowInvalid, NotImplementedError, OSError):
+                    found.append(None)
+            yield batch.assign(problems=found)
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism * 4)
+    checked = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks).mapInPandas(
+        footers, "file string, problems string").filter("problems IS NULL OR problems <> ''").limit(1000)
+    for row in checked.collect():
+        if row["problems"]:
+            raise SchemaMismatch(f"table {name}, file {row['file']}: {row['problems']}")
+        check_schema(f"{name}, file {row['file']}", spark.read.parquet(row["file"]).schema, declared)
+
+
 def read_raw(spark: SparkSession, path: str, name: str,
              schema: StructType | None = None) -> DataFrame:
     """Read one Parquet table with its declared schema, values as stored."""
     declared = schema or SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    if len(files := stored.inputFiles()) > 1:
+        check_files(spark, name, files, declared)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docshift.operators import audit as au
 from docshift.plans import extraction, stages
 from docshift.plans.common import env
+from docshift.sources.tables import SchemaMismatch
 from docshift.streaming import receipts as streaming
 
 
@@ -68,3 +70,37 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, base, tmp_path):
         query.awaitTermination()
         counts.append(spark.read.parquet(str(tmp_path / f"o{k}")).count())
     assert counts[0] == counts[1] > 0
+
+
+def test_any_split_of_the_stream_stages_the_same_receipts(spark, base, tmp_path):
+    """Each file is a batch of its own, and later receipts come first or last."""
+    txns = spark.read.parquet(f"{base}/receipt_txns.parquet")
+    whole = {r.transaction_id for r in streaming.receipt_stream_staging(spark, base, out_dir=str(tmp_path / "w")).collect()}
+    assert whole
+    for name, order in (("up", F.col("transaction_id")), ("down", -F.col("transaction_id"))):
+        parts = txns.withColumn("part", F.ntile(3).over(Window.orderBy(order)))
+        for k in (1, 2, 3):
+            parts.filter(F.col("part") == k).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        e, out = env(spark, base), str(tmp_path / f"{name}-out")
+        stream = streaming.transaction_stream(spark, str(tmp_path / name), "*.parquet", files_per_batch=1)
+        streaming.start_staging_stream(e, stream, out).awaitTermination()
+        staged = streaming.staged_receipts(spark, out).collect()
+        assert {r.transaction_id for r in staged} == whole and len(staged) == len(whole)
+        assert spark.read.parquet(f"{out}/latest").select("epoch").distinct().count() == 3
+
+
+def test_one_faulty_file_fails_the_read(spark, base, tmp_path):
+    txns = spark.read.parquet(f"{base}/receipt_txns.parquet")
+    table = tmp_path / "in" / "receipt_txns.parquet"
+    txns.repartition(4).write.parquet(str(table))
+    out = tmp_path / "landed"
+    assert extraction.land_receipt_txns(spark, str(tmp_path / "in"), str(tmp_path / "sound")).count() > 0
+    txns.limit(5).drop("attribute9").write.mode("append").parquet(str(table))
+    with pytest.raises(SchemaMismatch, match="missing column attribute9"):
+        extraction.land_receipt_txns(spark, str(tmp_path / "in"), str(out))
+    other = tmp_path / "other" / "receipt_txns.parquet"
+    txns.repartition(2).write.parquet(str(other))
+    txns.limit(5).withColumn("vendor_id", F.col("vendor_id").cast("string")).write.mode("append").parquet(str(other))
+    with pytest.raises(SchemaMismatch, match="vendor_id"):
+        extraction.land_receipt_txns(spark, str(tmp_path / "other"), str(out))
+    assert not out.exists()
