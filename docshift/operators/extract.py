@@ -168,12 +168,14 @@ def with_terms_name(rows: DataFrame, masters: Masters, terms_id: str = "payment_
 def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
                        scope_from: int | None = None, scope_to: int | None = None,
                        require_received: bool = True,
-                       shipments: DataFrame | None = None) -> DataFrame:
+                       shipments: DataFrame | None = None, scalar_lookups: bool = True) -> DataFrame:
     """Receive transactions eligible for migration, one row per transaction
     row (exact duplicate transactions are not removed here; the latest-per-
     shipment aggregate and the header distinct absorb them).
 
-    ``shipments`` optionally restricts the PO shipments (re-extraction).
+    ``shipments`` optionally restricts the PO shipments (re-extraction). Without
+    ``scalar_lookups`` payment terms and distributions are left out, and several of
+    them for one receipt don't fail the job.
     """
     pushed = (in_range(F.col("scope_id"), scope_from, scope_to) & (F.col("cancel_flag") == "N")
               & (F.col("process_status") == "SUCCESS"))
@@ -228,7 +230,8 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
     headers = headers.join(sites, headers["vendor_site_id"] == sites["site_ref_id"], "inner").drop("site_ref_id")
     headers = receiver_exclusion(headers, masters.legacy("PERSON"), cfg,
                                  broadcast=masters.small(LEGACY, "PERSON")).drop("person_type_id")
-    headers = with_terms_name(headers, masters)
+    if scalar_lookups:
+        headers = with_terms_name(headers, masters)
     cand = cand.join(headers, "shipment_header_id", "inner")
 
     # Receipt line of the same header, and its legacy ship-to location.
@@ -265,7 +268,7 @@ def receipt_candidates(t: Tables, masters: Masters, cfg: RunConfig,
     cand = document_prefix_match(cand, attribute9="attribute9_11i").drop(
         "conv_po_header_id", "segment1_11i"
     )
-    return with_distribution_number(cand, t["legacy_dists"])
+    return with_distribution_number(cand, t["legacy_dists"]) if scalar_lookups else cand
 
 
 # Candidate columns the line staging needs from the winning receipt.

@@ -3,7 +3,7 @@ missing, and whether everything arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshift.config import RunConfig
@@ -11,10 +11,12 @@ from docshift.functions.columns import in_range
 from docshift.operators import extract as ex
 from docshift.operators import lookups as lk
 from docshift.operators import losses
+from docshift.operators.context import as_of_day
 from docshift.operators.resolve import failed
 from docshift.operators.validate import picked_for
 from docshift.plans.common import Env, env, staged_line_keys
-from docshift.sources.sinks import materialize
+from docshift.sources.sinks import materialize, new_run_dir
+from docshift.sources.staging import write_staging
 
 
 def unmigrated_shipments(spark: SparkSession, base: str, scope_from: int | None = None,
@@ -137,3 +139,75 @@ def master_data_gaps(spark: SparkSession, base: str, scope_from: int | None = No
                        & F.col("parent_value").eqNullSafe(F.col("gap_parent_value")))
     return joined.groupBy("master", "parent_value", "key_value", F.col("gap_outcome").alias("outcome")).agg(
         F.count("document").alias("documents"))
+
+
+# ---------------------------------------------------------------------------
+# Changes since staging, and what finance must record
+
+
+def flag_stale_receipts(spark: SparkSession, base: str, scope_from: int | None = None, scope_to: int | None = None,
+                        out_dir: str | None = None, cfg: RunConfig | None = None) -> DataFrame:
+    """Staged receipts against what extraction would stage now: ``closed``, replaced by
+    an ``other_receipt``, of another ``quantity``, or ``current``.
+
+    Changed lines that are not loaded yet get the status ``RE-PROCESS`` in a new version
+    of staging, so that the next re-extraction takes them. Loaded ones are only reported,
+    since they must not load twice.
+    """
+    e = env(spark, base, cfg)
+    cand = ex.receipt_candidates(e.tables, e.masters, e.cfg, require_received=False, scalar_lookups=False)
+    now = ex.stage_lines(ex.latest_receipt(cand, ex.NARROW_FIELDS), e.tables, e.masters, e.cfg, full=False).select(
+        F.col("po_line_location_id").alias("__shipment"), F.col("transaction_id").alias("current_transaction_id"),
+        F.col("receipt_quantity").alias("current_quantity"))
+    ln = e["stg_lines"]
+    inside = F.coalesce(in_range(ln["scope_id"], scope_from, scope_to), F.lit(False))
+    joined = ln.filter(inside).join(now, ln["po_line_location_id"] == now["__shipment"], "left")
+    outcome = (F.when(F.col("__shipment").isNull(), "closed")
+               .when(~F.col("transaction_id").eqNullSafe(F.col("current_transaction_id")), "other_receipt")
+               .when(~F.col("receipt_quantity").eqNullSafe(F.col("current_quantity")), "quantity").otherwise("current"))
+    loaded = F.coalesce(F.lower("process_status").isin("interfaced", "success"), F.lit(False))
+    checked = materialize(joined.withColumn("outcome", outcome).withColumn(
+        "flagged", (F.col("outcome") != "current") & ~loaded), "checked-receipts")
+    status = F.when(F.col("flagged"), "RE-PROCESS").otherwise(F.col("process_status"))
+    lines = checked.withColumn("process_status", status).select(*ln.columns).unionByName(ln.filter(~inside))
+    write_staging(lines, e["stg_headers"], out_dir or new_run_dir(spark, "flagged"))
+    return checked.select("transaction_id", "shipment_header_id", "po_line_location_id", "outcome",
+                          "current_transaction_id", "current_quantity", "flagged")
+
+
+def unbilled_receipt_aging(spark: SparkSession, base: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Received but not invoiced quantity per receipt, with its age.
+
+    What a PO shipment was billed pays for its receipts in order of their date. The
+    order is added up in two steps, over days and within each day, so that a shipment
+    with very many receipts is spread over several tasks.
+    """
+    e = env(spark, base, cfg)
+    kind = F.upper("transaction_type")
+    txns = e["receipt_txns"].filter(kind.isin("RECEIVE", "CORRECT", "RETURN TO VENDOR")).select(
+        "transaction_id", "po_line_location_id", "shipment_line_id", "transaction_date", "quantity",
+        kind.alias("kind")).dropDuplicates(["transaction_id"])
+    po = e["po_conv_lines"].select(
+        F.col("line_location_id_11i").alias("po_line_location_id"), "scope_id",
+        F.greatest(F.coalesce("quantity_billed", F.lit(0)), F.lit(0)).cast("decimal(28,10)").alias("billed"))
+    net = F.sum(F.when(F.col("kind") == "RETURN TO VENDOR", -F.col("quantity")).otherwise(F.col("quantity")))
+    receipts = txns.groupBy("po_line_location_id", "shipment_line_id").agg(
+        F.min(F.when(F.col("kind") == "RECEIVE", F.col("transaction_date"))).alias("receipt_date"),
+        F.greatest(net, F.lit(0)).cast("decimal(38,10)").alias("net_quantity")).filter("receipt_date IS NOT NULL")
+    receipts = materialize(receipts.join(po, "po_line_location_id").withColumn("day", F.to_date("receipt_date")),
+                           "receipts")
+
+    shipment = Window.partitionBy("po_line_location_id")
+    days = receipts.groupBy("po_line_location_id", "day").agg(F.sum("net_quantity").alias("of_day"))
+    earlier = days.select("po_line_location_id", "day", F.coalesce(F.sum("of_day").over(
+        shipment.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+    same_day = Window.partitionBy("po_line_location_id", "day").orderBy("receipt_date", "shipment_line_id")
+    before = F.col("earlier") + F.coalesce(
+        F.sum("net_quantity").over(same_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    paid = F.greatest(F.col("billed") - before, F.lit(0))
+    aged = receipts.join(earlier, ["po_line_location_id", "day"]).withColumn(
+        "unbilled_quantity", (F.col("net_quantity") - paid).cast("decimal(38,10)")).filter("unbilled_quantity > 0")
+    vendors = e["po_conv_headers"].select("scope_id", "vendor_num")
+    return aged.join(vendors, "scope_id", "left").select(
+        "po_line_location_id", "shipment_line_id", "vendor_num", "receipt_date",
+        F.datediff(as_of_day(e.cfg), F.col("day")).cast("bigint").alias("age_days"), "net_quantity", "unbilled_quantity")

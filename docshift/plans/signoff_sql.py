@@ -1,6 +1,6 @@
 """SQL statements of what the reports around a cut-over return (DuckDB)."""
 
-from docshift.plans.sql_common import cleaned, extraction_ctes, with_cleaned
+from docshift.plans.sql_common import AS_OF, cleaned, extraction_ctes, with_cleaned
 from docshift.plans.validation_sql import HEADER_VALIDATION_CTES, LINE_VALIDATION_CTES
 
 # Condition by condition: the receipts that are left after each.
@@ -71,3 +71,32 @@ used(master, parent_value, key_value, outcome, document) AS (
   UNION ALL SELECT 'purchase_order', NULL, po_number, ho, shipment_header_id FROM l3)
 SELECT master, parent_value, key_value, outcome, count(DISTINCT document) AS documents FROM used
 WHERE outcome IN ('missing', 'ambiguous') GROUP BY master, parent_value, key_value, outcome"""
+
+STAGED_AND_CURRENT_RECEIPTS = extraction_ctes(require_received=False) + ",\n" + cleaned("stg_lines") + """,
+c AS (SELECT s.transaction_id, s.shipment_header_id, s.po_line_location_id, s.receipt_quantity, s.process_status,
+        (SELECT max(l.transaction_id) FROM lines l WHERE l.po_line_location_id = s.po_line_location_id) AS t,
+        (SELECT max(l.receipt_quantity) FROM lines l WHERE l.po_line_location_id = s.po_line_location_id) AS q
+      FROM stg_lines_c s WHERE s.scope_id IS NOT NULL),
+o AS (SELECT *, CASE WHEN t IS NULL THEN 'closed' WHEN t IS DISTINCT FROM transaction_id THEN 'other_receipt'
+                     WHEN q IS DISTINCT FROM receipt_quantity THEN 'quantity' ELSE 'current' END AS outcome FROM c)
+SELECT transaction_id, shipment_header_id, po_line_location_id, outcome, t AS current_transaction_id,
+  q AS current_quantity,
+  outcome <> 'current' AND COALESCE(lower(process_status) NOT IN ('interfaced', 'success'), TRUE) AS flagged
+FROM o"""
+
+UNBILLED_RECEIPTS = with_cleaned("receipt_txns", "po_conv_lines", "po_conv_headers") + f""",
+t AS (SELECT DISTINCT * FROM receipt_txns_c),
+r AS (SELECT po_line_location_id, shipment_line_id,
+        min(transaction_date) FILTER (upper(transaction_type) = 'RECEIVE') AS receipt_date,
+        greatest(sum(CASE upper(transaction_type) WHEN 'RECEIVE' THEN quantity WHEN 'CORRECT' THEN quantity
+                     WHEN 'RETURN TO VENDOR' THEN -quantity ELSE 0 END), 0) AS net
+      FROM t GROUP BY po_line_location_id, shipment_line_id),
+b AS (SELECT r.*, p.scope_id, greatest(COALESCE(p.quantity_billed, 0), 0) AS billed,
+        sum(net) OVER (PARTITION BY po_line_location_id ORDER BY receipt_date, shipment_line_id) AS upto
+      FROM r JOIN po_conv_lines_c p ON p.line_location_id_11i = r.po_line_location_id WHERE receipt_date IS NOT NULL)
+SELECT po_line_location_id, shipment_line_id,
+  (SELECT min(h.vendor_num) FROM po_conv_headers_c h WHERE h.scope_id = b.scope_id) AS vendor_num, receipt_date,
+  date_diff('day', CAST(receipt_date AS DATE), CAST({AS_OF} AS DATE)) AS age_days,
+  CAST(net AS DECIMAL(38,10)) AS net_quantity,
+  CAST(least(net, upto - billed) AS DECIMAL(38,10)) AS unbilled_quantity
+FROM b WHERE least(net, upto - billed) > 0"""

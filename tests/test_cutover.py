@@ -176,3 +176,15 @@ def test_two_versions_of_a_legacy_master(spark, base):
             _, headers = extraction.staged_extract(twice)
             mixed = headers.filter(F.col("vendor_num").startswith("0") != F.col("vendor_name").startswith("zz"))
             assert headers.count() > 0 and mixed.isEmpty()
+
+
+def test_stale_receipts_are_flagged_in_staging(spark, base, tmp_path):
+    first = signoff.flag_stale_receipts(spark, base, out_dir=str(tmp_path)).collect()
+    before, after = env(spark, base)["stg_lines"], spark.read.parquet(str(tmp_path / "stg_lines"))
+    flagged = [r.transaction_id for r in first if r.flagged]
+    assert flagged and len({r.outcome for r in first}) > 1
+    changed = after.filter(F.col("transaction_id").isin(*flagged))
+    assert ids(changed, "process_status") == {("RE-PROCESS",)}
+    rest = ~F.col("transaction_id").isin(*flagged)
+    assert after.filter(rest).exceptAll(before.filter(rest)).isEmpty() and after.count() == before.count()
+    assert changed.drop("process_status").exceptAll(before.drop("process_status")).isEmpty()

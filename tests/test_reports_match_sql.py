@@ -85,6 +85,8 @@ PAIRS = [
     (signoff.unmigrated_shipments, so.OPEN_SHIPMENTS_LEFT_OUT),
     (signoff.migration_completeness, so.EXPECTED_AND_ARRIVED_RECEIPTS),
     (signoff.master_data_gaps, so.UNRESOLVED_MASTER_DATA),
+    (signoff.flag_stale_receipts, so.STAGED_AND_CURRENT_RECEIPTS),
+    (signoff.unbilled_receipt_aging, so.UNBILLED_RECEIPTS),
 ]
 
 
