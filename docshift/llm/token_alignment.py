@@ -35,7 +35,7 @@ from docshift.sources.sinks import materialize
 
 # A single blank between visible characters begins a new token on both sides.
 CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?=[^\s\x1c-\x1f\x85])")
-CACHED_CHARS = 8_000_000  # of the parts that a worker keeps aligned
+CACHED_CHARS = 5_000_000  # of the parts that a worker keeps aligned
 PORTION = 2 << 20         # bytes of text cut at a time
 ALIGNED = ["n_a", "n_b", "n_groups"]
 RESULT = [*ALIGNED, "n_links", "n_best", "count_sum", "groups"]
