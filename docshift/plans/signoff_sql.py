@@ -1,5 +1,6 @@
 """SQL statements of what the reports around a cut-over return (DuckDB)."""
 
+from docshift.plans.lookups_sql import UNIT_ID
 from docshift.plans.sql_common import AS_OF, cleaned, extraction_ctes, with_cleaned
 from docshift.plans.validation_sql import HEADER_VALIDATION_CTES, LINE_VALIDATION_CTES
 
@@ -100,3 +101,55 @@ SELECT po_line_location_id, shipment_line_id,
   CAST(net AS DECIMAL(38,10)) AS net_quantity,
   CAST(least(net, upto - billed) AS DECIMAL(38,10)) AS unbilled_quantity
 FROM b WHERE least(net, upto - billed) > 0"""
+
+
+def _matches(entity: str, kind: str, hits: str) -> str:
+    """Per version of a legacy master: how many target rows match, and the least id."""
+    return f"""SELECT '{entity}' AS entity, r.ref_id AS legacy_id, (SELECT count(*) {hits}) AS n,
+  (SELECT min(x.ref_id) {hits}) AS t FROM ref_codes_c r WHERE r.system = 'LEGACY' AND r.kind = '{kind}'"""
+
+
+_LOOKED_UP = "CASE WHEN upper(r.code) = 'CORPORATE' THEN r.code ELSE '0' || r.code END"
+_TARGET = """SELECT entity, legacy_id,
+  CASE WHEN count(DISTINCT t) FILTER (n = 1) = 1 THEN min(t) FILTER (n = 1) END AS target_id,
+  CASE WHEN count(DISTINCT t) FILTER (n = 1) = 1 THEN 'resolved'
+       WHEN count(DISTINCT t) FILTER (n = 1) > 1 OR max(n) > 1 THEN 'ambiguous' ELSE 'missing' END AS outcome
+FROM {rows} GROUP BY entity, legacy_id"""
+
+TARGET_IDS_OF_LEGACY_IDS = with_cleaned(
+    "stg_headers", "stg_lines", "ref_codes", "target_pos", "target_rcv", "po_conv_headers", "po_conv_lines",
+    "legacy_dists", "ship_lines") + ",\n" + HEADER_VALIDATION_CTES + ",\n" + LINE_VALIDATION_CTES + f""",
+vm1 AS ({_matches('vendor', 'VENDOR', 'FROM sup x WHERE x.code = r.code')}),
+vt AS ({_TARGET.format(rows='vm1')}),
+terms1 AS (SELECT r.ref_id, r.name, (SELECT count(*) FROM terms x WHERE x.name = trim(r.name)) AS direct,
+    (SELECT CASE WHEN count(*) = 1 THEN min(v.value) END FROM vm v WHERE v.name = r.name) AS mapped,
+    (SELECT count(*) FROM vm v WHERE v.name = r.name) AS maps
+  FROM ref_codes_c r WHERE r.system = 'LEGACY' AND r.kind = 'TERMS'),
+terms2 AS (SELECT *, (SELECT count(*) FROM terms x WHERE x.name = trim(mapped)) AS again FROM terms1),
+po AS (SELECT d.po_distribution_id AS legacy_id, l.line_num, l.shipment_num, d.distribution_num,
+    (SELECT CASE WHEN count(DISTINCT x.po_header_id) = 1 THEN min(x.po_header_id) END FROM pos x
+     WHERE x.segment1 = l.po_number) AS h
+  FROM legacy_dists_c d LEFT JOIN po_conv_lines_c l ON l.line_location_id_11i = d.line_location_id),
+every AS (
+  {_matches('vendor_site', 'VENDOR_SITE', """FROM site x WHERE upper(x.code) = upper(r.code)
+    AND x.parent_id = (SELECT vt.target_id FROM vt WHERE vt.legacy_id = r.parent_id)""")}
+  UNION ALL {_matches('location', 'LOCATION', f'FROM loc x WHERE x.code = {_LOOKED_UP}')}
+  UNION ALL {_matches('employee', 'PERSON', 'FROM emp x WHERE upper(x.name) = upper(r.name)')}
+  UNION ALL {_matches('category', 'CATEGORY', "FROM cats x WHERE x.ucode = upper(split_part(r.code, '.', 1))")}
+  UNION ALL {_matches('reason', 'REASON', 'FROM rs x WHERE upper(x.name) = upper(r.name)')}
+  UNION ALL SELECT 'payment_terms', ref_id, CASE WHEN direct = 1 OR again = 1 THEN 1
+      ELSE greatest(direct, maps * (maps > 1)::INT, again) END,
+    CASE WHEN direct = 1 THEN (SELECT min(x.ref_id) FROM terms x WHERE x.name = trim(terms2.name))
+         ELSE (SELECT min(x.ref_id) FROM terms x WHERE x.name = trim(mapped)) END FROM terms2
+  UNION ALL SELECT 'po_header', c.po_header_id_11i,
+    (SELECT count(DISTINCT x.po_header_id) FROM pos x WHERE x.segment1 = c.po_number),
+    (SELECT min(x.po_header_id) FROM pos x WHERE x.segment1 = c.po_number) FROM po_conv_headers_c c
+  UNION ALL SELECT 'po_distribution', legacy_id,
+    (SELECT count(*) FROM target_pos_c x WHERE x.po_header_id = po.h AND x.line_num = po.line_num AND x.org_id = {UNIT_ID}
+       AND x.shipment_num = po.shipment_num AND x.distribution_num = po.distribution_num),
+    (SELECT min(x.po_distribution_id) FROM target_pos_c x WHERE x.po_header_id = po.h AND x.line_num = po.line_num
+       AND x.org_id = {UNIT_ID} AND x.shipment_num = po.shipment_num AND x.distribution_num = po.distribution_num) FROM po
+  UNION ALL SELECT 'receipt_line', s.shipment_line_id, (t.interface_id IS NOT NULL)::INT, t.interface_id
+  FROM ship_lines_c s LEFT JOIN target_rcv_c t ON t.source_table = 'RCV_TRANSACTIONS'
+    AND t.interface_source_line_id = s.shipment_line_id)
+SELECT * FROM vt UNION ALL {_TARGET.format(rows='every')}"""

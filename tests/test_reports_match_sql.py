@@ -10,7 +10,7 @@ import pytest
 
 from compare import diff, duck, rows_of
 from docshift.plans import (
-    auditing, extraction, extraction_sql as xs, lookups, lookups_sql as ls, reconciliation,
+    auditing, crosswalk, extraction, extraction_sql as xs, lookups, lookups_sql as ls, reconciliation,
     loading, signoff, signoff_sql as so, stages, validation, validation_sql as vs,
 )
 
@@ -87,6 +87,7 @@ PAIRS = [
     (signoff.master_data_gaps, so.UNRESOLVED_MASTER_DATA),
     (signoff.flag_stale_receipts, so.STAGED_AND_CURRENT_RECEIPTS),
     (signoff.unbilled_receipt_aging, so.UNBILLED_RECEIPTS),
+    (crosswalk.id_crosswalk, so.TARGET_IDS_OF_LEGACY_IDS),
 ]
 
 
