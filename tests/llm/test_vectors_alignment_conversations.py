@@ -12,7 +12,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docshift.llm import conversation_repair as cr
