@@ -1,16 +1,24 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped, each block of a page becomes a line, and the lengths of text
-are summed over windows of a few lines. Where the sums rise from nothing a stretch of
-main text begins, where they dive to nothing it ends; all stretches are kept. Elements that by their name or class hold
-menus, notices, adverts or comments count as empty lines, and so does link text.
+outside links are summed over windows of a few lines. Where the sums surge, main text
+begins; where they dive to nothing, it ends. All lines between the first surge and
+the last dive stay, however short.
+
+Menus, footers and the like that have tags of their own are left out. Names of classes
+that tell of notices, adverts or comments only lower the weight of the lines in them.
+The heaviest window shows which of these elements wrap the main text: their names are
+ignored, and the lines in all others are left out. To wrap it, an element needs a
+surge over several lines, so a page with nothing but an advert has no main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +27,8 @@ from pyspark.sql.types import StructType
 from docshift.llm.text import portions
 
 WINDOW = 3  # lines
+SURGE = 80  # characters outside links in a window, or half the heaviest window if that is less
+DOUBT = 10  # by which each telling name divides the weight of the text in its element
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)", re.S)
@@ -27,10 +37,12 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody "
     "tfoot thead tr ul".split())
+CONTAINERS = frozenset("article div main ol section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACED = frozenset("br td th option".split())  # white space within a block
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-APART = frozenset("aside button dialog footer form head header menu nav select".split())
-KEPT = frozenset("html body main article".split())  # whatever their class says
+APART = frozenset("aside button dialog footer header menu nav select".split())  # never main text
+KEPT = frozenset("html head body main article".split())  # whatever their class says
 # Words in a class, id or role that mark an element as no part of the text.
 MARKS = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|"
@@ -40,31 +52,65 @@ NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.I)
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The blocks of a page as (text, characters of it outside links, in an article).
+class Line(NamedTuple):
+    text: str
+    length: int  # of the text outside links; in an article, of all text
+    marks: tuple[int, ...]  # the elements with telling names that it lies in, outermost first
 
-    Containers and elements that are set apart leave empty lines.
+
+class Element(NamedTuple):
+    name: str
+    marks: tuple[int, ...]
+    apart: bool
+    in_article: bool
+    start: int  # lines before it
+
+
+def _telling(name: str, attributes: str) -> bool:
+    return name not in KEPT and (name == "form" or bool(HIDDEN.search(attributes))
+                                 or any(MARKS.search(x) for x in NAMES.findall(attributes)))
+
+
+def page_lines(html: str) -> tuple[list[Line], set[int]]:
+    """The blocks of a page, and the lines before which a container begins or ends.
+
+    Only containers of several lines count, and none inside an article. A heading
+    is not parted from what follows it.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[Line] = []
+    breaks: set[int] = set()
+    after_heading: set[int] = set()
     parts: list[str] = []
     linked = 0
     in_link = False
-    articles = 0
-    apart, depth = "", 0
+    root = Element("", (), False, False, 0)
+    opened: list[Element] = []
+    names: Counter[str] = Counter()  # of the opened elements
+    marked = 0
 
     def close_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        if text:
-            lines.append((text, max(len(text) - linked, 0), articles > 0))
+        within = opened[-1] if opened else root
+        if text and not within.apart:
+            lines.append(Line(text, len(text) if within.in_article else max(len(text) - linked, 0), within.marks))
         parts.clear()
         linked = 0
 
+    def close_element() -> None:
+        element = opened.pop()
+        names[element.name] -= 1
+        outer = opened[-1] if opened else root
+        if element.name in CONTAINERS and not outer.in_article and len(lines) - element.start > 1:
+            breaks.update((element.start, len(lines)))
+        if element.name in HEADINGS:
+            after_heading.add(len(lines))
+
     at = 0
     while at < len(html):
         tag = MARKUP.search(html, at)
         until = tag.start() if tag else len(html)
-        if not apart and until > at:
+        if until > at:
             parts.append(html[at:until])
             linked += (until - at) if in_link else 0
         if not tag:
@@ -78,50 +124,70 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             end = re.compile(f"</{name}[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if apart:
-            if name == apart:
-                depth += -1 if closing else 1
-            elif apart == "p" and name in BLOCKS:  # a paragraph ends where another block begins
-                depth = 0
-            if depth > 0:
-                continue
-            ended, apart = apart == name, ""
-            if ended and closing:
-                continue
-        if name in BLOCKS:
-            close_line()
-            if closing and name in ("div", "section", "article", "table", "td", "main"):
-                lines.extend([("", 0, articles > 0)] * WINDOW)
-        elif name in SPACED:
+        if name in SPACED:
             parts.append(" ")
         elif name == "a":
             in_link = not closing
-        if name == "article":
-            articles = max(articles + (-1 if closing else 1), 0)
-        if not closing and name not in VOID and name not in KEPT and (
-                name in APART or HIDDEN.search(rest) or any(MARKS.search(x) for x in NAMES.findall(rest))):
+        if closing:
+            if name in BLOCKS or names[name]:
+                close_line()
+            if names[name]:
+                while opened[-1].name != name:
+                    close_element()
+                close_element()
+            continue
+        telling = name not in VOID and _telling(name, rest)
+        if name in BLOCKS or name in APART or telling:
             close_line()
-            lines.extend([("", 0, articles > 0)] * WINDOW)
-            apart, depth = name, 1
+            # A paragraph ends where another block begins, a list item where the next one does.
+            while name in BLOCKS and opened and (opened[-1].name == "p" or opened[-1].name == name == "li"):
+                close_element()
+            if name not in VOID:
+                within = opened[-1] if opened else root
+                marked += telling
+                opened.append(Element(name, within.marks + (marked,) if telling else within.marks,
+                                      within.apart or name in APART, within.in_article or name == "article",
+                                      len(lines)))
+                names[name] += 1
     close_line()
-    return lines
+    return lines, breaks - after_heading
 
 
 def main_text(html: str | None) -> str:
-    """The text of all stretches, one line per block.
-
-    If articles hold most of the page's text outside links, all text outside them
-    counts as empty and all inside is kept, links too. Otherwise a stretch needs
-    text outside links, however little.
-    """
-    lines = page_lines(html or "")
-    inside = sum(own for _, own, in_article in lines if in_article)
-    total = sum(own for _, own, _ in lines)
-    marked = 2 * inside > total or not total
-    length = [(len(text) if in_article else 0) if marked else own for text, own, in_article in lines]
-    near = [any(length[i:i + WINDOW]) for i in range(len(length))]
-    return "\n".join(text for (text, _, in_article), kept in zip(lines, near)
-                     if kept and text and (in_article or not marked))
+    """The text from the first surge to the last dive, one line per block."""
+    lines, breaks = page_lines(html or "")
+    if not lines:
+        return ""
+
+    def weight(i: int) -> float:
+        marks = lines[i].marks
+        same = [x.length for x in lines[i:i + WINDOW] if x.marks == marks]
+        if marks and (len(same) < 2 or sum(same) < SURGE):
+            return 0
+        return sum(same) / DOUBT ** len(marks)
+
+    heaviest = max(range(len(lines)), key=weight)
+    wrappers = lines[heaviest].marks if weight(heaviest) else ()
+    spread: list[Line | None] = []  # None is an empty line
+    for i, line in enumerate(lines):
+        if i in breaks:
+            spread.extend([None] * WINDOW)
+        if line.marks == wrappers[:len(line.marks)]:
+            spread.append(line)
+    lengths = [line.length if line else 0 for line in spread]
+    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
+    enough = min(SURGE, max(sums, default=0) / 2)
+    surges = [i for i, total in enumerate(sums) if total and total >= enough]
+    if not surges:
+        return ""
+    first, last = surges[0], surges[-1]
+    while first and sums[first - 1]:  # the rise before the surge belongs to it
+        first -= 1
+    while last + 1 < len(sums) and sums[last + 1]:
+        last += 1
+    while not lengths[first]:  # a menu just before the text
+        first += 1
+    return "\n".join(line.text for line in spread[first:last + 1] if line)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
