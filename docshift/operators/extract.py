@@ -345,7 +345,7 @@ def stage_lines(latest: DataFrame, t: Tables, masters: Masters, cfg: RunConfig,
         return w.select(
             "transaction_id", "shipment_header_id", "shipment_line_id", "scope_id", "po_line_location_id", "vendor",
             F.col("txn_vendor_name").alias("vendor_name"),
-            F.col("conv_vendor_site_code").alias("vendor_site_code"), "uom", "receipt_quantity",
+            F.col("conv_vendor_site_code").alias("vendor_site_code"), "txn_vendor_id", "uom", "receipt_quantity",
             F.lit(NEW).alias("process_status"), F.lit(EXTRACT_STAGE).alias("process_stage"),
         )
 

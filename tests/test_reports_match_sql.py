@@ -11,7 +11,7 @@ import pytest
 from compare import diff, duck, rows_of
 from docshift.plans import (
     auditing, crosswalk, extraction, extraction_sql as xs, lookups, lookups_sql as ls, reconciliation,
-    loading, signoff, signoff_sql as so, stages, validation, validation_sql as vs,
+    loading, signoff, signoff_sql as so, stages, validation, validation_sql as vs, waves, waves_sql as ws,
 )
 
 PAIRS = [
@@ -88,6 +88,7 @@ PAIRS = [
     (signoff.flag_stale_receipts, so.STAGED_AND_CURRENT_RECEIPTS),
     (signoff.unbilled_receipt_aging, so.UNBILLED_RECEIPTS),
     (crosswalk.id_crosswalk, so.TARGET_IDS_OF_LEGACY_IDS),
+    (waves.cutover_groups, ws.VENDOR_GROUPS),
 ]
 
 
