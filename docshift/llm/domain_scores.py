@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docshift.llm.lookup import sized
 from docshift.llm.text import MIX, mixed, portions, word_hashes
@@ -29,6 +30,7 @@ PAIR_WEIGHT = 0.6  # of the pair's probability; the rest is the word's own
 NUMBERED = 200_000  # frequent words that go by short numbers, which shuffle as fewer bytes
 HELD = 2_000_000  # frequent terms that every task holds; the others are joined
 SIEVE_BITS = 28  # of a term's key, in a sieve of 32 MB at any size of the corpus
+PORTION = 2 << 20  # bytes of text that a task treats at a time
 NONE = 0  # in place of a word: the start of a text, or no second word in a term
 
 
@@ -46,11 +48,19 @@ def _term_keys(before: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 
 def _places(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where keys are in a sorted array, or -1."""
+    """Where keys are in a sorted array, or -1.
+
+    The keys are looked up in order, which reads the array from start to end instead
+    of all over and takes a fraction of the time.
+    """
     if not len(among):
         return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
-    return np.where(among[at] == keys, at, -1)
+    order = np.argsort(keys)
+    keys = keys[order]
+    found = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.where(among[found] == keys, found, -1)
+    return at
 
 
 def _numbers(words: np.ndarray, numbered: np.ndarray) -> np.ndarray:
@@ -98,7 +108,7 @@ def fit_terms(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, np.ndarray
         return batch.column("wanted").is_valid().to_numpy(zero_copy_only=False)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             found, starts = word_hashes(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 _grouped(np.repeat(chosen(batch), np.diff(starts)), found.view(np.int64)), ["word", "n", "n_target"])
@@ -122,7 +132,7 @@ def fit_terms(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(word), *batch.columns[1:]], batch.schema.names)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             before, own, doc = _neighbours(batch.column("text"), shared.value)
             inner = before != NONE
             yield pa.RecordBatch.from_arrays(_grouped(chosen(batch)[doc[inner]], before[inner], own[inner]),
@@ -198,7 +208,7 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
         """A row for each document with its sums over the held terms, and a row for
         each other word or pair that may have a term. The former have a key only to be spread."""
         numbered, sieve, held, *losses = shared.value
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             before, own, doc = _neighbours(batch.column("text"), numbered)
             inner = before != NONE
             nothing = np.full(len(own), NONE)
@@ -216,26 +226,28 @@ def score_domain(docs: DataFrame, target: DataFrame) -> DataFrame:
                     sums[i] = sums[i] + np.bincount(in_doc[here], weights=loss[at[here]], minlength=batch.num_rows)
                 left.append((in_doc[~here], keys[~here]))
             row = batch.column("row").to_numpy()
+            result = pa.StructArray.from_arrays([batch.column("doc_id"), pa.array(n), *map(pa.array, sums)],
+                                                [f.name for f in schema["result"].dataType])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(mixed(row.view(np.uint64)).view(np.int64)),
-                 pa.array(np.zeros(len(row), np.int64)), batch.column("doc_id"), pa.array(n), *map(pa.array, sums)],
-                names)
+                [batch.column("row"), pa.array(mixed(row.view(np.uint64)).view(np.int64)), result], schema.names)
             if not all_held:
                 in_doc, keys = (np.concatenate(x) for x in zip(*left))
-                empty = pa.nulls(len(keys), pa.int64())
-                zero = pa.nulls(len(keys), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[in_doc]), pa.array(keys), pa.array(np.ones(len(keys), np.int64)), empty, empty,
-                     zero, zero], names)
+                    [pa.array(row[in_doc]), pa.array(keys), pa.nulls(len(keys), result.type)], schema.names)
 
-    names = ["row", "key", "times", "doc_id", "n_tokens", "background_sum", "target_sum"]
+    schema = StructType().add("row", "long").add("key", "long").add("result", StructType().add("doc_id", "long").add(
+        "n_tokens", "long").add("background_sum", "double").add("target_sum", "double"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        summed, "row long, key long, times long, doc_id long, n_tokens long, background_sum double, target_sum double")
-    if not all_held:
+        summed, schema)
+    if all_held:
+        rows = rows.select("result.*")
+    else:
+        # The key of a document's own row is no term's, or adds nothing if it is.
+        loss = {c: F.when(F.col("result").isNull(), F.col(c)) for c in ("background", "target")}
         rows = rows.join(terms.drop("n"), "key", "left").groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-            *(F.sum(F.coalesce(f"{c}_sum", F.lit(0.0)) + F.col("times") * F.coalesce(c, F.lit(0.0))).alias(f"{c}_sum")
-              for c in ("background", "target")))
+            F.max("result").alias("result"), *(F.sum(x).alias(c) for c, x in loss.items())).select(
+            "result.doc_id", "result.n_tokens", *((F.col(f"result.{c}_sum") + F.coalesce(c, F.lit(0.0))).alias(f"{c}_sum")
+                                                  for c in loss))
     per_token = [F.when(F.col("n_tokens") > 0, F.col(f"{c}_sum") / F.col("n_tokens")) for c in ("target", "background")]
     return rows.select("doc_id", "n_tokens", per_token[0].alias("target_loss"), per_token[1].alias("background_loss"),
                        (per_token[0] - per_token[1]).alias("difference"))
