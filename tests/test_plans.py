@@ -60,3 +60,8 @@ def test_lookups_broadcast_small_masters(spark, data_dir):
 def test_readiness_report_plan(spark, data_dir):
     df = extraction.migration_readiness(spark, os.path.join(data_dir, "sf0.001"))
     assert not [f for f in FORBIDDEN if f in plan_text(df)]
+
+
+def test_header_report_reads_the_transactions_once(spark, data_dir):
+    text = plan_text(extraction.stage_headers(spark, os.path.join(data_dir, "sf0.001")))
+    assert "header-candidates" in text and not scans_of(text, "receipt_txns")
