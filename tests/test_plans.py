@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from docshift.plans import extraction, lookups
+from docshift.plans import extraction, lookups, signoff
 from docshift.plans.common import env, staged_extract, staged_line_keys
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -65,3 +65,9 @@ def test_readiness_report_plan(spark, data_dir):
 def test_header_report_reads_the_transactions_once(spark, data_dir):
     text = plan_text(extraction.stage_headers(spark, os.path.join(data_dir, "sf0.001")))
     assert "header-candidates" in text and not scans_of(text, "receipt_txns")
+
+
+def test_unmigrated_shipments_group_receipts_without_sorting(spark, data_dir):
+    nodes = plan_text(signoff.unmigrated_shipments(spark, os.path.join(data_dir, "sf0.001"))).split("\n\n")
+    grouped = [n for n in nodes if "Aggregate" in n and "Keys" in n and "po_line_location_id" in n]
+    assert grouped and not [n for n in grouped if "SortAggregate" in n]
