@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from docshift.plans import extraction, lookups, signoff
+from docshift.plans import extraction, lookups, signoff, validation
 from docshift.plans.common import env, staged_extract, staged_line_keys
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -71,3 +71,8 @@ def test_unmigrated_shipments_group_receipts_without_sorting(spark, data_dir):
     nodes = plan_text(signoff.unmigrated_shipments(spark, os.path.join(data_dir, "sf0.001"))).split("\n\n")
     grouped = [n for n in nodes if "Aggregate" in n and "Keys" in n and "po_line_location_id" in n]
     assert grouped and not [n for n in grouped if "SortAggregate" in n]
+
+
+def test_numbered_lines_are_written_once(e):
+    numbered, _ = validation.numbered_lines(e, None, None)
+    assert all("ranged-rows" in f for f in numbered.inputFiles())
