@@ -1,8 +1,10 @@
 """Groups of near-duplicate documents by the overlap of their word shingles.
 
-Every distinct set of shingles gets a MinHash signature. Its coordinate-value
-pairs are posted as in an inverted index; sets that collide in enough coordinates
-are compared in full. Two measures keep large groups of copies affordable:
+Every distinct set of shingles gets a MinHash signature, which is cut into bands of
+a few coordinates. Each set is posted once per band, under the band's values, so
+postings grow in proportion to the sets. Sets that share a posting list and collide in
+enough coordinates are compared in full. Two measures keep large groups of copies
+affordable:
 
 * Identical sets are one node, whatever the number of documents.
 * A posting list first links its members to a few of them (hubs), which takes one
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.lookup import sized
-from docshift.llm.text import portions, shingle_hashes, word_hashes
+from docshift.llm.text import MIX, mixed, portions, shingle_hashes, word_hashes
 from docshift.operators.components import connected_components
 from docshift.sources.sinks import materialize
 
@@ -36,9 +38,9 @@ COORDINATES = 128
 # 4.5: fewer than 86 collisions happen about once in four thousand such pairs. The
 # closer this limit is to 102, the fewer texts meet that only share a long passage.
 COLLISIONS = 86
-# A first look at 32 coordinates spares most texts the postings of all 128. Of the
-# 25.6 collisions expected there, fewer than 16 happen once in some ten thousand pairs.
-FIRST_COORDINATES, FIRST_COLLISIONS = 32, 16
+# Sets that overlap by 0.8 share all 5 values of a band once in three bands, and none of
+# 32 bands once in some 300,000 pairs. Unrelated texts hardly ever share a band.
+BANDS, BAND_COORDINATES = 32, 5
 MARK_BITS = 4  # of each coordinate's value, by which two sets are compared
 HUB_ROUNDS = 2
 HASH_BYTES = 5  # of a shingle in a stored set; enough within a pair of documents
@@ -46,36 +48,55 @@ HASH_BYTES = 5  # of a shingle in a stored set; enough within a pair of document
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _random.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
+# The bands take every coordinate once before any is taken again, and none twice in a band.
+_once = COORDINATES - COORDINATES % BAND_COORDINATES
+BAND_PLACES = np.concatenate([_random.permutation(COORDINATES)[:_once], _random.permutation(COORDINATES)[
+    :BANDS * BAND_COORDINATES - _once]]).reshape(BANDS, BAND_COORDINATES)
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document the size, name, signature and content of its shingle set."""
+    """Per document the size, name, bands and marks of its shingle set."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text", 1 << 20):
             hashes, starts = shingle_hashes(*word_hashes(batch.column("text")), shingle_words)
-            size, names, contents = [], [], []
+            size, names = [], []
             for a, b in zip(starts[:-1], starts[1:]):
                 s = np.unique(hashes[a:b])
                 size.append(len(s))
                 names.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                cut = (s >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-                contents.append(cut.tobytes())
-            signatures, marks = _signatures(hashes, starts)
+            bands, marks = _signatures(hashes, starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(names, pa.binary()),
-                 signatures, marks, pa.array(contents, pa.binary())],
-                ["doc_id", "n_shingles", "name", "signature", "marks", "content"])
+                 bands, marks], ["doc_id", "n_shingles", "name", "bands", "marks"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, name binary, signature array<int>, marks array<long>, content binary")
+        sketched, "doc_id long, n_shingles long, name binary, bands array<long>, marks array<long>")
+
+
+def contents(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, n_shingles, content): the whole shingle sets of the documents in ``nodes``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text", 1 << 20):
+            hashes, starts = shingle_hashes(*word_hashes(batch.column("text")), shingle_words)
+            sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+            cut = [(s >> np.uint64(64 - 8 * HASH_BYTES)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+                   for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array(cut, pa.binary())],
+                ["node", "n_shingles", "content"])
+
+    chosen = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(sized(nodes), "node", "left_semi")
+    return chosen.mapInArrow(listed, "node long, n_shingles long, content binary").dropDuplicates(["node"])
 
 
 def _signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Per text its least hash under each coordinate, and marks to compare them by.
+    """Per text the hashes of its signature's bands, and marks to compare signatures by.
 
-    The marks hold the lowest bits of all values, one bit of 64 coordinates in each
-    number. A text without shingles has neither.
+    The signature has the least hash under each coordinate. The marks hold the lowest
+    bits of all values, one bit of 64 coordinates in each number. A text without
+    shingles has neither.
     """
     full = np.diff(starts) > 0
     values = np.zeros((int(full.sum()), COORDINATES), np.int32)
@@ -88,7 +109,10 @@ def _signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Ar
         ends = np.concatenate([[0], np.cumsum(full)]) * rows.shape[1]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel()))
 
-    return lists(values), lists(np.concatenate(bits, axis=1))
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(values), BANDS))
+    for places in BAND_PLACES.T:
+        bands = mixed(bands * MIX + values[:, places].astype(np.uint64))
+    return lists(bands.view(np.int64)), lists(np.concatenate(bits, axis=1))
 
 
 def _members(content: bytes) -> np.ndarray:
@@ -128,31 +152,6 @@ def _collide(x: str, y: str) -> Column:
     return reduce(Column.__add__, differ) <= COORDINATES - COLLISIONS
 
 
-def _shared_values(nodes: DataFrame, coordinates: int) -> DataFrame:
-    """(node, list, n): the coordinate values of each node that n > 1 nodes have."""
-    values = nodes.select("node", F.posexplode(F.slice("signature", 1, coordinates)).alias("at", "value")).select(
-        "node", F.xxhash64("at", "value").alias("list"))
-    return values.join(values.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1"), "list")
-
-
-def _postings(nodes: DataFrame) -> DataFrame:
-    """(node, marks, lists): the lists under which each node is posted.
-
-    Two nodes with enough collisions share a list even if each is only posted
-    under its rarest coordinate values, all but COLLISIONS - 1 of them. Values
-    that no other node has come first and need no list. So most texts without a
-    copy are not posted at all, nor are texts that share less than a long passage,
-    and lists of common shingles stay short.
-    """
-    hopeful = materialize(_shared_values(nodes, FIRST_COORDINATES).groupBy("node").count()
-                          .filter(F.col("count") >= FIRST_COLLISIONS).select("node"), "hopeful-nodes")
-    nodes = materialize(nodes.join(hopeful, "node"), "hopeful-signatures")
-    ranked = _shared_values(nodes, COORDINATES).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("n", "list"))).alias("ranked")).filter(F.size("ranked") >= COLLISIONS)
-    lists = ranked.select("node", F.slice("ranked.list", F.lit(1), F.size("ranked") - COLLISIONS + 1).alias("lists"))
-    return nodes.select("node", "marks").join(lists, "node")
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -163,17 +162,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     without words is linked with nothing. A document without a doc_id is linked
     with nothing and has no component. Rows that repeat a doc_id share its links.
     """
-    sketches = materialize(sketch(docs, shingle_words), "shingle-sets")
+    sketches = materialize(sketch(docs, shingle_words), "signature-bands")
     real = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     names = real.groupBy("name").agg(F.min("doc_id").alias("node"))
-    nodes = (real.select("name", "doc_id", "signature", "marks").join(names, "name").filter("doc_id = node")
-             .dropDuplicates(["node"]).select("node", "signature", "marks"))
-    signatures = materialize(_postings(nodes), "signatures")
-    posted = signatures.select("node", F.explode("lists").alias("list"))
-    common = posted.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
-    posted = materialize(posted.join(common.select("list"), "list"), "postings")
+    posted = (real.select("name", "doc_id", "bands").join(names, "name").filter("doc_id = node")
+              .select("node", F.explode("bands").alias("list")))
+    shared = posted.groupBy("list").agg(F.min("node").alias("x"), F.max("node").alias("y")).filter("x < y")
+    posted = materialize(posted.join(shared.select("list"), "list"), "postings")
     linked = materialize(posted.select("node").distinct(), "linked-nodes")
-    sets = sketches.select(F.col("doc_id").alias("node"), "n_shingles", "content")
+    signatures = materialize(real.select(F.col("doc_id").alias("node"), "marks").join(sized(linked), "node")
+                             .dropDuplicates(["node"]), "linked-marks")
+    sets = materialize(contents(docs, linked, shingle_words), "linked-sets")
 
     components = linked.select("node", F.col("node").alias("component"))
     links = None
@@ -197,7 +196,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if pairs.isEmpty():
             continue
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        found = overlapping(pairs, sets.join(sized(wanted), "node", "left_semi").dropDuplicates(["node"]), percent)
+        found = overlapping(pairs, sets.join(sized(wanted), "node", "left_semi"), percent)
         links = materialize(found if links is None else found.union(links), "links")
         stars = connected_components(links)
         links = stars.filter("node <> component").toDF("a", "b")
@@ -230,7 +229,7 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 [batch.column("node").take(pa.array(rows)), batch.column("n_shingles").take(pa.array(rows)),
                  pa.array(np.concatenate(members).view(np.int64))], ["node", "n_shingles", "list"])
 
-    whole = sets.join(sized(nodes.select("node")), "node", "left_semi").dropDuplicates(["node"])
+    whole = sets.join(sized(nodes.select("node")), "node", "left_semi")
     shingles = whole.select("node", "n_shingles", "content").mapInArrow(listed, "node long, n_shingles long, list long")
     shared = shingles.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
     ranked = shingles.join(shared, "list").groupBy("node", "n_shingles").agg(

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from docshift.llm import (benchmark_items, domain_scores, near_duplicates, piece
                           repeated_lines, token_counts, url_filter)
 from docshift.llm.main_text import extract_main_text, main_text
 from docshift.llm.text import shingle_hashes, word_hashes
+from docshift.sources.sinks import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string, kept string"
 ODD = [None, "", " ", "\n\n", "one", "two words", "Été ÉTÉ naïve", "a  b   c ", "x" * 3000]
@@ -101,6 +103,18 @@ def test_altered_copies_that_overlap_just_enough(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_texts_without_copies_take_little_disk(spark):
+    """The shingle sets of texts that resemble no other are not written."""
+    rng = random.Random(11)
+    rows = [(i, random_text(rng, 1500, 5000)) for i in range(150)]
+    written = Path(shared_dir(spark)) / "docshift"
+    before = set(written.glob("*"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert found.filter("kept").count() == len(rows)
+    size = sum(f.stat().st_size for d in set(written.glob("*")) - before for f in d.glob("*.parquet"))
+    assert size < sum(len(text) for _, text in rows) / 4
+
+
 def test_common_lines_equal_counting(docs, rows, empty):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     count = Counter(k for r in rows for k in {key(x) for x in (r[1] or "").split("\n")})
