@@ -144,12 +144,20 @@ def fit_terms(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns[2:]], ["key", *batch.schema.names[2:]])
 
     known = materialize(counts.filter(common).mapInArrow(renamed, counts.schema), "known-words")
-    lookup = sized(known)
-    found = marked.mapInArrow(pairs, "before long, own long, n long, n_target long") \
-        .groupBy("before", "own").agg(*sums).filter(common)
-    for side in ("before", "own"):
-        found = found.join(lookup.select(F.col("word").alias(side), F.col("n").alias(f"{side}_n"),
-                                         F.col("n_target").alias(f"{side}_n_target")), side)
+    counted = materialize(marked.mapInArrow(pairs, "before long, own long, n long, n_target long")
+                          .groupBy("before", "own").agg(*sums).filter(common), "common-pairs")
+
+    def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        for side in ("before", "own"):
+            pairs = pairs.join(words.select(F.col("word").alias(side), F.col("n").alias(f"{side}_n"),
+                                            F.col("n_target").alias(f"{side}_n_target")), side)
+        return pairs
+
+    # Most pairs consist of numbered words, whose counts fit in memory, so only the others are shuffled.
+    short = {c: F.col(c).between(1, len(numbered)) for c in ("word", "before", "own")}
+    both = short["before"] & short["own"]
+    found = with_words(counted.filter(both), F.broadcast(known.filter(short["word"]))).unionByName(
+        with_words(counted.filter(~both), sized(known)))
 
     def gain(n: str, of: int) -> F.Column:
         """What a pair takes off the loss of its second word alone."""

@@ -52,3 +52,19 @@ def test_scores_equal_plain_counting(spark, monkeypatch, held):
             assert (r.target_loss, r.background_loss) == pytest.approx((in_target, in_all), abs=1e-5)
         else:
             assert r.target_loss is None and r.background_loss is None and r.difference is None
+
+
+@pytest.mark.parametrize("numbered", [200_000, 7])
+def test_pairs_of_frequent_words_need_no_shuffled_table(spark, monkeypatch, numbered):
+    """Counts of the numbered words come from memory; those of the others from the table of words."""
+    monkeypatch.setattr(domain_scores, "NUMBERED", numbered)
+    if numbered > 7:  # then every word has a number, and the table may as well be empty
+        monkeypatch.setattr(domain_scores, "sized", lambda rows: rows.limit(0) if "word" in rows.columns else rows)
+    rng = random.Random(6)
+    docs = [(i, " ".join(rng.choices("abcdefghijklmnop", range(1, 17), k=30))) for i in range(40)]
+    found = score_domain(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame([(i,) for i in range(9)], "doc_id long")).collect()
+    want = plain_losses(docs, set(range(9)))
+    assert {r.doc_id: r.n_tokens for r in found} == {i: 30 for i, _ in docs}
+    for r in found:
+        assert (r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id][1:], abs=1e-5)
